@@ -28,7 +28,7 @@ from churnlens.sources.workspace import output_path
 
 
 def _paths(spark: SparkSession, source: str, name: str, out: str | None) -> tuple[str, str]:
-    base = out or output_path(spark, source, "streams", name)
+    base = f"{out.rstrip('/')}/{name}" if out else output_path(spark, source, "streams", name)
     return f"{base}/table", f"{base}/checkpoint"
 
 
