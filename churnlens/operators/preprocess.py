@@ -123,7 +123,7 @@ def fit_yeo_johnson(
     start: float = -4.0,
     stop: float = 6.0,
     points: int = 41,
-    refine_points: int = 11,
+    refine_points: int = 21,
     tolerance: float = 1e-7,
     max_rounds: int = 60,
 ) -> dict[str, tuple[float, float, int]]:
