@@ -4,6 +4,10 @@ A window ordered over a whole table, or over a group as large as a churn class,
 one task. Here the rows are range-partitioned on the group and order keys instead. Each partition
 ranks its own rows, and a small table of per-partition totals (partitions x groups rows) gives each
 partition its offset. The result is exact, and the work stays spread over the cluster.
+
+Range bounds come from a sample of the input, and an input whose row order is not fixed (the output
+of a shuffle) can give other bounds each time it is read. The locally ranked rows are therefore stored
+once in the checkpoint folder, so the totals and the positions come from the same range split.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.sources.workspace import cut_lineage
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +43,7 @@ def running_start(
         .withColumn("_w", weight if weight is not None else F.lit(1))
     )
     before = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+    ranged = cut_lineage(ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0))))
     totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_w").alias("_tot"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")

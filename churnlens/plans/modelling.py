@@ -11,8 +11,6 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -224,8 +222,13 @@ def _assembled_folds(m: ModelInputs) -> DataFrame:
     return mdl.assembler(m.feature_names).transform(mdl.with_label(rows)).select(pre.KEY, "label", "features", "fold")
 
 
-def cross_validate(spark: SparkSession, source: str, as_of: dt.date | str | None = None, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
-    """Accuracy of the default forest on each of the five folds, trained on the other four."""
+def cross_validate(
+    spark: SparkSession, source: str, as_of: dt.date | str | None = None, trees: int = mdl.DEFAULT_TREES, parallelism: int = 2
+) -> DataFrame:
+    """Accuracy of the default forest on each of the five folds, trained on the other four.
+
+    ``parallelism`` fold fits run at once; each holds its own split statistics in executor memory.
+    """
     m = ModelInputs(spark, source, as_of)
     data = _assembled_folds(m).persist()
     try:
@@ -236,18 +239,36 @@ def cross_validate(spark: SparkSession, source: str, as_of: dt.date | str | None
             r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("a")).first()
             return fold, r["n"], r["a"]
 
-        with ThreadPoolExecutor(max_workers=mdl.FOLDS) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, mdl.FOLDS))) as pool:
             results = list(pool.map(run, range(mdl.FOLDS)))
     finally:
         data.unpersist()
     return spark.createDataFrame(results, "fold int, test_customers bigint, accuracy double")
 
 
-def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None = None, parallelism: int | None = None) -> DataFrame:
+def _subforest_scores(
+    data: DataFrame, n_features: int, fold: int, depth: int, leaf: int, size: int, count: int, seed: int
+) -> list[DataFrame]:
+    """Fits ``count`` forests of ``size`` trees (seeds seed, seed + 1, ...) on the other folds and
+    returns each one's class-1 probability on the held-out fold."""
+    train = data.where(F.col("fold") != fold)
+    held = data.where(F.col("fold") == fold).select(pre.KEY, "label", "features")
+    out = []
+    for j in range(count):
+        model = mdl.forest(n_features, num_trees=size, max_depth=depth, min_leaf=leaf, seed=seed + j).fit(train)
+        out.append(mdl.churn_probability(model.transform(held)).select(pre.KEY, "label", F.lit(j).alias("part"), "churn_probability"))
+    return out
+
+
+def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None = None, parallelism: int = 4) -> DataFrame:
     """Five-fold accuracy of every tuning-grid setting; the best is refitted on all rows and saved.
 
     Settings are mapped to what MLlib can enforce (depth at most 30, a leaf size standing in for the
-    minimum split size); settings that map to the same forest are fitted once and share a score.
+    minimum split size); settings that map to the same forest share a score. A forest predicts from
+    the mean of its trees' class probabilities, so a forest of k x g trees is the union of k forests of
+    g trees grown with different seeds. For each (depth, leaf, fold) the job grows forests of g trees
+    (g the greatest common divisor of the tree counts) up to the largest count once and scores every
+    tree count from their running mean, instead of growing each tree count from scratch.
     """
     m = ModelInputs(spark, source, as_of)
     grid = read_grid(spark, source).withColumn(
@@ -255,44 +276,66 @@ def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None =
     ).withColumn("_depth", F.coalesce(F.least(F.col("max_depth"), F.lit(mdl.MAX_TREE_DEPTH)), F.lit(mdl.MAX_TREE_DEPTH)))
     # The tuning grid is a fixed list of settings; its distinct forests reach the driver.
     settings = sorted({(r["n_estimators"], r["_depth"], r["effective_min_samples_leaf"]) for r in grid.collect()})
-    rf = mdl.forest(len(m.feature_names))
-    param_maps = [
-        ParamGridBuilder().baseOn({rf.numTrees: int(t), rf.maxDepth: int(d), rf.minInstancesPerNode: int(leaf)}).build()[0]
-        for t, d, leaf in settings
-    ]
+    counts = sorted({t for t, _, _ in settings})
+    size = math.gcd(*counts)
+    parts = max(counts) // size
+    shapes = sorted({(d, leaf) for _, d, leaf in settings})
     data = _assembled_folds(m).persist()
     try:
-        cv = CrossValidator(
-            estimator=rf,
-            estimatorParamMaps=param_maps,
-            evaluator=MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction"),
-            numFolds=mdl.FOLDS,
-            foldCol="fold",
-            parallelism=parallelism or spark.sparkContext.defaultParallelism,
-            seed=mdl.DEFAULT_SEED,
+        jobs = [(f, d, leaf) for f in range(mdl.FOLDS) for d, leaf in shapes]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scored = list(
+                pool.map(
+                    lambda job: (job, _subforest_scores(data, len(m.feature_names), job[0], job[1], job[2], size, parts, mdl.DEFAULT_SEED)),
+                    jobs,
+                )
+            )
+        rows = []
+        for (fold, d, leaf), frames in scored:
+            union = frames[0]
+            for fr in frames[1:]:
+                union = union.unionByName(fr)
+            per_row = union.groupBy(pre.KEY, "label").agg(
+                *[(F.sum(F.when(F.col("part") < t // size, F.col("churn_probability"))) / (t // size)).alias(f"m{t}") for t in counts]
+            )
+            acc = per_row.agg(
+                *[F.avg(((F.col(f"m{t}") > 0.5).cast("double") == F.col("label")).cast("double")).alias(f"a{t}") for t in counts]
+            ).first()
+            rows += [(int(t), int(d), int(leaf), fold, float(acc[f"a{t}"])) for t in counts]
+        best_setting = None
+        fold_scores = spark.createDataFrame(
+            rows, "n_estimators bigint, _depth bigint, effective_min_samples_leaf bigint, fold int, accuracy double"
+        )
+        scores = fold_scores.groupBy("n_estimators", "_depth", "effective_min_samples_leaf").agg(
+            F.avg("accuracy").alias("mean_accuracy")
         )
-        fitted = cv.fit(data)
+        scored_grid = grid.join(scores, ["n_estimators", "_depth", "effective_min_samples_leaf"])
+        order = Window.orderBy(F.desc("mean_accuracy"), F.asc("setting_id"))
+        ranked = scored_grid.withColumn("rank", F.row_number().over(order).cast("int")).select(
+            "setting_id",
+            "n_estimators",
+            "max_depth",
+            "min_samples_split",
+            "min_samples_leaf",
+            "effective_min_samples_leaf",
+            "_depth",
+            "mean_accuracy",
+            "rank",
+            (F.col("rank") == 1).alias("is_best"),
+        )
+        result = write_and_read(ranked, f"{output_path(spark, source)}/grid_search")
+        best_setting = result.where("is_best").first()
+        if best_setting is not None:
+            best = mdl.forest(
+                len(m.feature_names),
+                num_trees=int(best_setting["n_estimators"]),
+                max_depth=int(best_setting["_depth"]),
+                min_leaf=int(best_setting["effective_min_samples_leaf"]),
+            ).fit(data)
+            best.write().overwrite().save(f"{output_path(spark, source)}/models/grid_best")
     finally:
         data.unpersist()
-    best_path = f"{output_path(spark, source)}/models/grid_best"
-    fitted.bestModel.write().overwrite().save(best_path)
-    scores = spark.createDataFrame(
-        [(int(t), int(d), int(leaf), float(a)) for (t, d, leaf), a in zip(settings, fitted.avgMetrics)],
-        "n_estimators bigint, _depth bigint, effective_min_samples_leaf bigint, mean_accuracy double",
-    )
-    scored = grid.join(scores, ["n_estimators", "_depth", "effective_min_samples_leaf"])
-    order = Window.orderBy(F.desc("mean_accuracy"), F.asc("setting_id"))
-    return scored.withColumn("rank", F.row_number().over(order).cast("int")).select(
-        "setting_id",
-        "n_estimators",
-        "max_depth",
-        "min_samples_split",
-        "min_samples_leaf",
-        "effective_min_samples_leaf",
-        "mean_accuracy",
-        "rank",
-        (F.col("rank") == 1).alias("is_best"),
-    )
+    return result.drop("_depth")
 
 
 def grain_leakage_check(spark: SparkSession, source: str, as_of: dt.date | str | None = None, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
@@ -346,3 +389,33 @@ def _with_row_key(price_rows: DataFrame, codes: DataFrame) -> DataFrame:
         "row_key",
     )
     return typed.na.drop("any")
+
+
+# Reference SQL (DuckDB, views named after the raw tables) for the model customers and their split.
+def _model_sql() -> dict[str, str]:
+    from churnlens.operators.features import FEATURE_COLUMNS
+    from churnlens.operators.prices import mean_std_columns, window_mean_columns
+    from churnlens.plans.featuring import FEATURE_SQL
+    from churnlens.sources.tables import CLIENT_SCHEMA
+
+    table = [f.name for f in CLIENT_SCHEMA.fields] + ["month_year"] + window_mean_columns() + mean_std_columns() + FEATURE_COLUMNS
+    kept = [c for c in table if c not in pre.DROPPED_COLUMNS]
+    rows = f"""SELECT * FROM ({FEATURE_SQL['customer_price_table']}) m JOIN ({FEATURE_SQL['feature_table']}) f USING (id)
+               WHERE channel_sales IS NOT NULL AND origin_up IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in kept)}"""
+    codes = " UNION ALL ".join(
+        f"""SELECT '{c}' AS "column", {c} AS value, (row_number() OVER (ORDER BY {c} COLLATE "C") - 1)::INTEGER AS code,
+                   count(*)::BIGINT AS customers
+            FROM ({FEATURE_SQL['customer_price_table']}) m JOIN ({FEATURE_SQL['feature_table']}) f USING (id)
+            WHERE {c} IS NOT NULL GROUP BY {c}"""
+        for c in pre.CATEGORY_COLUMNS
+    )
+    return {
+        "category_codes": codes,
+        "customer_split": f"""SELECT id, CASE WHEN ('0x' || substr(md5('42:' || id), 1, 8))::BIGINT / 4294967296.0 < 0.3
+                                   THEN 'test' ELSE 'train' END AS split FROM ({rows}) r""",
+        "stratified_folds": f"""SELECT id, churn, (ntile(5) OVER (PARTITION BY churn ORDER BY id COLLATE "C") - 1)::INTEGER AS fold
+                                FROM ({rows}) r""",
+    }
+
+
+MODEL_SQL = _model_sql()

@@ -190,3 +190,94 @@ CRAMERS_V_SQL = " UNION ALL ".join(
     for i, a in enumerate(CATEGORICAL_COLUMNS)
     for b in CATEGORICAL_COLUMNS[i + 1 :]
 )
+
+
+def _column_audit_sql() -> str:
+    from churnlens.sources.tables import SCHEMAS
+
+    parts = []
+    for t in (CLIENT, PRICE, UPDATES):
+        for i, f in enumerate(SCHEMAS[t].fields, start=1):
+            parts.append(
+                f"""SELECT '{t}' AS table_name, {i} AS position, '{f.name}' AS "column",
+                           '{f.dataType.simpleString()}' AS data_type, count({f.name})::BIGINT AS non_null FROM {t}"""
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _missing_sql() -> str:
+    from churnlens.sources.tables import SCHEMAS
+
+    parts = []
+    for t in (CLIENT, PRICE):
+        names = [f.name for f in SCHEMAS[t].fields]
+        pattern = "concat_ws(',', " + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in names) + ")"
+        parts.append(f"SELECT '{t}' AS table_name, {pattern} AS pattern, count(*)::BIGINT AS rows FROM {t} GROUP BY 2")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_AUDIT_SQL = _column_audit_sql()
+PROFILE_MISSING_SQL = _missing_sql()
+
+
+def _numeric_long_sql(include_nan: bool) -> str:
+    from churnlens.sources.tables import SCHEMAS
+
+    parts = []
+    for t in (CLIENT, PRICE):
+        for f in SCHEMAS[t].fields:
+            if f.dataType.simpleString() in ("int", "bigint", "double"):
+                v = f"{f.name}::DOUBLE"
+                cond = "" if include_nan else f" WHERE {f.name} IS NOT NULL AND NOT isnan({f.name}::DOUBLE)"
+                parts.append(f"""SELECT '{t}' AS table_name, '{f.name}' AS "column", {v} AS value FROM {t}{cond}""")
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_HISTOGRAMS_SQL = f"""
+WITH v AS ({_numeric_long_sql(False)}),
+r AS (SELECT table_name, "column", min(value) AS lo, max(value) AS hi, CASE WHEN min(value) = max(value) THEN 1 ELSE 10 END AS nb
+      FROM v GROUP BY ALL),
+g AS (SELECT r.*, b.bin FROM r, LATERAL (SELECT unnest(range(1, nb + 1)) AS bin) b),
+c AS (SELECT v.table_name, v."column",
+             CASE WHEN r.nb = 1 THEN 1 ELSE least(floor((value - lo) / ((hi - lo) / 10)) + 1, 10) END::INTEGER AS bin,
+             count(*) AS k
+      FROM v JOIN r USING (table_name, "column") GROUP BY ALL)
+SELECT g.table_name, g."column", g.bin::INTEGER AS bin,
+       CASE WHEN nb = 1 THEN lo ELSE lo + (g.bin - 1) * ((hi - lo) / 10) END AS lower,
+       CASE WHEN nb = 1 OR g.bin = 10 THEN hi ELSE lo + g.bin * ((hi - lo) / 10) END AS upper,
+       coalesce(k, 0)::BIGINT AS count
+FROM g LEFT JOIN c ON c.table_name = g.table_name AND c."column" = g."column" AND c.bin = g.bin
+"""
+
+
+def _profile_columns_sql() -> str:
+    from churnlens.sources.tables import SCHEMAS
+
+    num = f"""
+    SELECT table_name, "column", count(DISTINCT value)::BIGINT AS distinct, count(*) FILTER (WHERE value IS NULL)::BIGINT AS missing,
+      count(*) FILTER (WHERE value = 0 AND NOT isnan(value))::BIGINT AS zeros,
+      count(*) FILTER (WHERE value < 0 AND NOT isnan(value))::BIGINT AS negatives,
+      count(*) FILTER (WHERE isnan(value))::BIGINT AS nans,
+      min(value) FILTER (WHERE NOT isnan(value)) AS min, max(value) FILTER (WHERE NOT isnan(value)) AS max,
+      quantile_cont(value, 0.05) FILTER (WHERE NOT isnan(value)) AS p05,
+      quantile_cont(value, 0.95) FILTER (WHERE NOT isnan(value)) AS p95,
+      quantile_cont(value, 0.75) FILTER (WHERE NOT isnan(value)) - quantile_cont(value, 0.25) FILTER (WHERE NOT isnan(value)) AS iqr,
+      CASE WHEN count(value) FILTER (WHERE NOT isnan(value)) >= 4
+                AND min(value) FILTER (WHERE NOT isnan(value)) < max(value) FILTER (WHERE NOT isnan(value))
+           THEN kurtosis(value) FILTER (WHERE NOT isnan(value)) END AS kurtosis,
+      NULL::INTEGER AS min_length, NULL::INTEGER AS max_length, NULL::DOUBLE AS mean_length
+    FROM ({_numeric_long_sql(True)}) v GROUP BY ALL"""
+    parts = []
+    for t in (CLIENT, PRICE):
+        for f in SCHEMAS[t].fields:
+            if f.dataType.simpleString() == "string":
+                parts.append(f"""SELECT '{t}' AS table_name, '{f.name}' AS "column", {f.name} AS value FROM {t}""")
+    text = f"""
+    SELECT table_name, "column", count(DISTINCT value)::BIGINT, count(*) FILTER (WHERE value IS NULL)::BIGINT,
+      NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
+      min(length(value))::INTEGER, max(length(value))::INTEGER, avg(length(value))
+    FROM ({' UNION ALL '.join(parts)}) s GROUP BY ALL"""
+    return f"{num} UNION ALL {text}"
+
+
+PROFILE_COLUMNS_SQL = _profile_columns_sql()

@@ -24,6 +24,19 @@ def test_running_start_equals_sorted_positions(spark, pairs):
             assert got[(g, v)] == pos
 
 
+def test_running_start_on_shuffled_input_is_a_permutation(spark):
+    # The input is the output of a shuffle, whose row order can change between reads.
+    df = (
+        spark.range(20000, numPartitions=8)
+        .select(((F.col("id") * 7919) % 20000).alias("k"), (F.col("id") % 3).alias("g"))
+        .groupBy("k")
+        .agg(F.max("g").alias("g"))
+    )
+    ranked = running_start(df, [], ["g", "k"], out_col="_pos", partitions=13)
+    rows = sorted((r["g"], r["k"], r["_pos"]) for r in ranked.collect())
+    assert [p for _, _, p in rows] == list(range(20000))
+
+
 @pytest.mark.parametrize("n", [0, 1, 4, 5, 7, 23])
 def test_equal_groups_matches_ntile(spark, n):
     df = spark.range(n).select(F.col("id").alias("pos"))
