@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import customers as ops
+from churnlens.operators import distributions as dist
 from churnlens.sources.tables import read_client
 
 
@@ -46,3 +47,14 @@ def churn_by_activation_cohort(spark: SparkSession, source: str) -> DataFrame:
 def churn_by_tenure_band(spark: SparkSession, source: str) -> DataFrame:
     """Churn rate by whole years as a customer."""
     return ops.churn_by_tenure_band(read_client(spark, source))
+
+
+def scatter_by_label(spark: SparkSession, source: str, bins: int = dist.DEFAULT_BINS) -> DataFrame:
+    """Customers per churn class and cell of a bins x bins grid of actual against forecast yearly
+    consumption."""
+    return dist.scatter_by_label(read_client(spark, source), bins)
+
+
+def density_by_label(spark: SparkSession, source: str) -> DataFrame:
+    """Smoothed density of yearly consumption per churn class, scaled by the class share."""
+    return dist.density_by_label(read_client(spark, source))
