@@ -246,29 +246,42 @@ def cross_validate(
     return spark.createDataFrame(results, "fold int, test_customers bigint, accuracy double")
 
 
-def _subforest_scores(
-    data: DataFrame, n_features: int, fold: int, depth: int, leaf: int, size: int, count: int, seed: int
-) -> list[DataFrame]:
-    """Fits ``count`` forests of ``size`` trees (seeds seed, seed + 1, ...) on the other folds and
-    returns each one's class-1 probability on the held-out fold."""
+def _prefix_forest_accuracy(
+    data: DataFrame, n_features: int, fold: int, depth: int, leaf: int, counts: list[int], seed: int
+) -> list[tuple[int, float]]:
+    """Held-out accuracy on ``fold`` of a forest of each tree count in ``counts`` (ascending).
+
+    A forest predicts from the mean of its trees' class probabilities, so the forest of counts[i]
+    trees is the union of parts of counts[0], counts[1] - counts[0], ... trees grown with seeds
+    seed, seed + 1, ... Each part is grown once, and every count is scored from the tree-weighted
+    mean probability of its prefix of parts.
+    """
     train = data.where(F.col("fold") != fold)
     held = data.where(F.col("fold") == fold).select(pre.KEY, "label", "features")
-    out = []
-    for j in range(count):
+    sizes = [b - a for a, b in zip([0, *counts[:-1]], counts)]
+    union = None
+    for j, size in enumerate(sizes):
         model = mdl.forest(n_features, num_trees=size, max_depth=depth, min_leaf=leaf, seed=seed + j).fit(train)
-        out.append(mdl.churn_probability(model.transform(held)).select(pre.KEY, "label", F.lit(j).alias("part"), "churn_probability"))
-    return out
+        part = mdl.churn_probability(model.transform(held)).select(
+            pre.KEY, "label", F.lit(j).alias("part"), (F.col("churn_probability") * size).alias("_votes")
+        )
+        union = part if union is None else union.unionByName(part)
+    per_row = union.groupBy(pre.KEY, "label").agg(
+        *[(F.sum(F.when(F.col("part") <= i, F.col("_votes"))) / t).alias(f"m{i}") for i, t in enumerate(counts)]
+    )
+    acc = per_row.agg(
+        *[F.avg(((F.col(f"m{i}") > 0.5).cast("double") == F.col("label")).cast("double")).alias(f"a{i}") for i in range(len(counts))]
+    ).first()
+    return [(t, float(acc[f"a{i}"])) for i, t in enumerate(counts)]
 
 
 def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None = None, parallelism: int = 4) -> DataFrame:
     """Five-fold accuracy of every tuning-grid setting; the best is refitted on all rows and saved.
 
     Settings are mapped to what MLlib can enforce (depth at most 30, a leaf size standing in for the
-    minimum split size); settings that map to the same forest share a score. A forest predicts from
-    the mean of its trees' class probabilities, so a forest of k x g trees is the union of k forests of
-    g trees grown with different seeds. For each (depth, leaf, fold) the job grows forests of g trees
-    (g the greatest common divisor of the tree counts) up to the largest count once and scores every
-    tree count from their running mean, instead of growing each tree count from scratch.
+    minimum split size); settings that map to the same forest share a score. For each (depth, leaf,
+    fold) the largest forest is grown once, in parts whose running totals are the grid's tree counts,
+    and every tree count is scored from its prefix of parts instead of being grown from scratch.
     """
     m = ModelInputs(spark, source, as_of)
     grid = read_grid(spark, source).withColumn(
@@ -276,32 +289,19 @@ def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None =
     ).withColumn("_depth", F.coalesce(F.least(F.col("max_depth"), F.lit(mdl.MAX_TREE_DEPTH)), F.lit(mdl.MAX_TREE_DEPTH)))
     # The tuning grid is a fixed list of settings; its distinct forests reach the driver.
     settings = sorted({(r["n_estimators"], r["_depth"], r["effective_min_samples_leaf"]) for r in grid.collect()})
-    counts = sorted({t for t, _, _ in settings})
-    size = math.gcd(*counts)
-    parts = max(counts) // size
+    counts = sorted({int(t) for t, _, _ in settings})
     shapes = sorted({(d, leaf) for _, d, leaf in settings})
     data = _assembled_folds(m).persist()
     try:
         jobs = [(f, d, leaf) for f in range(mdl.FOLDS) for d, leaf in shapes]
+
+        def run(job: tuple[int, int, int]) -> list[tuple[int, int, int, int, float]]:
+            fold, d, leaf = job
+            scores = _prefix_forest_accuracy(data, len(m.feature_names), fold, d, leaf, counts, mdl.DEFAULT_SEED)
+            return [(t, int(d), int(leaf), fold, a) for t, a in scores]
+
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scored = list(
-                pool.map(
-                    lambda job: (job, _subforest_scores(data, len(m.feature_names), job[0], job[1], job[2], size, parts, mdl.DEFAULT_SEED)),
-                    jobs,
-                )
-            )
-        rows = []
-        for (fold, d, leaf), frames in scored:
-            union = frames[0]
-            for fr in frames[1:]:
-                union = union.unionByName(fr)
-            per_row = union.groupBy(pre.KEY, "label").agg(
-                *[(F.sum(F.when(F.col("part") < t // size, F.col("churn_probability"))) / (t // size)).alias(f"m{t}") for t in counts]
-            )
-            acc = per_row.agg(
-                *[F.avg(((F.col(f"m{t}") > 0.5).cast("double") == F.col("label")).cast("double")).alias(f"a{t}") for t in counts]
-            ).first()
-            rows += [(int(t), int(d), int(leaf), fold, float(acc[f"a{t}"])) for t in counts]
+            rows = [r for found in pool.map(run, jobs) for r in found]
         best_setting = None
         fold_scores = spark.createDataFrame(
             rows, "n_estimators bigint, _depth bigint, effective_min_samples_leaf bigint, fold int, accuracy double"

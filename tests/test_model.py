@@ -62,3 +62,22 @@ def test_unseen_categories_get_the_extra_code(spark):
     model = mdl.churn_pipeline(FEATURES, num_trees=3, max_depth=3).fit(df.where("channel_sales != 'c'"))
     out = model.transform(df.where("channel_sales = 'c'")).select("channel_sales_encoded").distinct().collect()
     assert [r[0] for r in out] == [2.0]
+
+
+def test_prefix_forests_score_like_their_parts(spark):
+    from churnlens.plans.modelling import _prefix_forest_accuracy
+
+    features = ["signal", "noise", *pre.SKEWED_COLUMNS]
+    rows = mdl.with_label(made_up_customers(spark, n=250)).withColumn("fold", (F.conv(F.substring("id", -2, 2), 16, 10).cast("int") % 5))
+    data = mdl.assembler(features).transform(rows).select("id", "label", "features", "fold").persist()
+    got = dict(_prefix_forest_accuracy(data, len(features), 2, 4, 1, [3, 5], seed=7))
+    train, held = data.where("fold != 2"), data.where("fold = 2")
+    p3 = mdl.churn_probability(mdl.forest(len(features), num_trees=3, max_depth=4, seed=7).fit(train).transform(held))
+    p2 = mdl.churn_probability(mdl.forest(len(features), num_trees=2, max_depth=4, seed=8).fit(train).transform(held))
+    a = {r["id"]: (r["label"], r["churn_probability"]) for r in p3.collect()}
+    b = {r["id"]: r["churn_probability"] for r in p2.collect()}
+    acc3 = np.mean([float((p > 0.5) == (y == 1.0)) for y, p in a.values()])
+    acc5 = np.mean([float(((3 * p + 2 * b[k]) / 5 > 0.5) == (y == 1.0)) for k, (y, p) in a.items()])
+    assert got[3] == pytest.approx(acc3)
+    assert got[5] == pytest.approx(acc5)
+    data.unpersist()
