@@ -223,11 +223,13 @@ def _assembled_folds(m: ModelInputs) -> DataFrame:
 
 
 def cross_validate(
-    spark: SparkSession, source: str, as_of: dt.date | str | None = None, trees: int = mdl.DEFAULT_TREES, parallelism: int = 2
+    spark: SparkSession, source: str, as_of: dt.date | str | None = None, trees: int = mdl.DEFAULT_TREES, parallelism: int = mdl.FOLDS
 ) -> DataFrame:
     """Accuracy of the default forest on each of the five folds, trained on the other four.
 
-    ``parallelism`` fold fits run at once; each holds its own split statistics in executor memory.
+    ``parallelism`` fold fits run at once (all five by default); each holds its own split statistics,
+    at most MLlib's per-fit budget, in executor memory. Deep trees need many passes of small jobs, so
+    concurrent fits keep the cluster busy between them.
     """
     m = ModelInputs(spark, source, as_of)
     data = _assembled_folds(m).persist()
