@@ -170,3 +170,21 @@ def test_effective_leaf(spark):
 
 def test_declared_price_schema_has_eight_columns():
     assert len(PRICE_SCHEMA.fields) == 8 and not math.isnan(0.0)
+
+
+def test_bins_and_density_on_hand_worked_customers(spark):
+    from churnlens.operators import distributions as dist
+
+    # Made-up customers: churned ones all share cons_12m 10, the single retained one has 30; id "a"
+    # is repeated and counts once.
+    rows = [("a", 10, 5.0, 1), ("a", 10, 5.0, 1), ("b", 10, 5.0, 1), ("c", 10, 5.0, 1), ("d", 30, 5.0, 0), ("e", None, 5.0, 0)]
+    client = spark.createDataFrame(rows, "id string, cons_12m bigint, forecast_cons_12m double, churn int")
+    cells = {(r["churn"], r["x_bin"], r["y_bin"]): r["customers"] for r in dist.scatter_by_label(client, bins=4).collect()}
+    # cons_12m spans [10, 30]: 10 falls in bin 1, the maximum in the last bin; forecast is constant, so bin 1.
+    assert cells == {(1, 1, 1): 3, (0, 4, 1): 1}
+    dens = dist.density_by_label(client, points=3).collect()
+    got = {(r["churn"], r["point"]): (r["x"], r["density"]) for r in dens}
+    assert sorted(got) == [(c, p) for c in (0, 1) for p in (1, 2, 3)]
+    assert [got[(1, p)][0] for p in (1, 2, 3)] == [10.0, 20.0, 30.0]
+    # One retained customer: no sample deviation. Churned ones are all equal: zero bandwidth.
+    assert all(d is None for _, d in got.values())
