@@ -13,6 +13,7 @@ _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MASK = (1 << 64) - 1
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_NOT_LETTER = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 #: Texts are hashed in one pass up to this many bytes; the powers of longer ones are made when they come.
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
@@ -37,17 +38,26 @@ def _grow(size: int) -> None:
         _powers, _inverses = np.multiply.accumulate(base), np.multiply.accumulate(inverse)
 
 
-def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions where words start and end; words are runs of anything but ASCII white space."""
-    solid = np.concatenate(([False], ~_SPACE[np.frombuffer(data, dtype=np.uint8)], [False]))
+def word_spans(data: bytes, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions where words start and end; words are runs of bytes that are not marked in `between`."""
+    solid = np.concatenate(([False], ~between[np.frombuffer(data, dtype=np.uint8)], [False]))
     edges = np.flatnonzero(solid[1:] != solid[:-1])
     return edges[::2], edges[1::2]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word of the text with A-Z in lower case; empty without words."""
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
+def word_hashes(text: str | None, letters_only: bool = False) -> np.ndarray:
+    """One hash per word of the text with A-Z in lower case; empty without words.
+
+    White space ends a word; with `letters_only`, ASCII punctuation does, too.
+    """
     data = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER)
-    starts, ends = word_spans(data)
+    starts, ends = word_spans(data, _NOT_LETTER if letters_only else _SPACE)
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     _grow(len(data) + 1)

@@ -108,12 +108,24 @@ def _spans_of(kind: Kind, rank: int, text: Column) -> Column:
     return F.when(likely, found).otherwise(none)
 
 
+def personal_spans(text: Column) -> Column:
+    """The spans of a text, an array of (start, rank, kind, end, score) by start, then kind; none for NULL.
+
+    Places are code points, `end` is exclusive; spans of one kind do not overlap.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return F.array_sort(F.concat(*(_spans_of(kind, rank, text) for rank, kind in enumerate(KINDS))))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """One row per document: `doc_id`, `text` (NULL as empty) and `spans`, an array of (start, rank, kind, end, score) by
-    start, then kind. Places are code points, `end` is exclusive; spans of one kind do not overlap."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = [_spans_of(kind, rank, F.col("text")) for rank, kind in enumerate(KINDS)]
-    return docs.withColumn("spans", F.array_sort(F.concat(*found)))
+    """One row per document: `doc_id` and its `spans`, as `personal_spans` gives them."""
+    return docs.select("doc_id", personal_spans(F.col("text")).alias("spans"))
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """The same rows and columns with every span masked in `text`, and `n_chars` as the length of the new text."""
+    masked = docs.withColumn("_spans", personal_spans(F.col("text"))).withColumn("text", redact(F.col("text"), F.col("_spans"))).drop("_spans")
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def redact(text: Column, spans: Column) -> Column:
