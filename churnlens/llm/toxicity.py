@@ -26,7 +26,7 @@ from churnlens.sources.workspace import cut_lineage
 _WORD = re.compile(r"[^\W\d_]+")
 #: Terms are whole words, ended by "$", and their beginnings of these lengths, which join inflected and compound forms.
 STEM_LETTERS = (8, 6, 5)
-#: Strength of the Dirichlet prior in documents, standard errors taken off a weight, and the cost of any token.
+#: Strength of the Dirichlet prior in documents, standard errors taken off a weight, and the least cost of any token.
 PRIOR_DOCS, DOUBT, TOKEN_COST = 50.0, 1.5, 0.03
 #: Terms below this weight do not count.
 LEAST_WEIGHT = 0.5
@@ -36,12 +36,13 @@ TRAINING_DOCS, MODEL_TERMS = 30_000, 50_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of telling terms, the decay rate of chance scores, and the logistic curve over the evidence.
+    """Weights of telling terms, the cost of any token, the decay rate of chance scores, and the logistic curve over the evidence.
 
     A word counts as its longest term in `weights`; terms of weight 0 keep harmless words from counting as a shorter one.
     """
 
     weights: dict[str, float]
+    cost: float = TOKEN_COST
     decay: float = 1.0
     intercept: float = 0.0
     slope: float = 1.0
@@ -57,9 +58,9 @@ class ToxicityModel:
             tokens += 1
             if word[0][:4].lower() in firsts:
                 weight = next((weights[t] for t in terms_of(word[0].lower()) if t in weights), 0.0)
-                if weight > TOKEN_COST:
-                    hits.append((tokens, word.start(), word.end(), weight - TOKEN_COST))
-        found = [(a, b, self.decay * s - math.log(tokens)) for a, b, s in maximal_segments(hits)]
+                if weight > self.cost:
+                    hits.append((tokens, word.start(), word.end(), weight - self.cost))
+        found = [(a, b, self.decay * s - math.log(tokens)) for a, b, s in maximal_segments(hits, self.cost)]
         return [p for p in found if p[2] > 0], math.log1p(sum(math.exp(min(p[2], 100.0)) for p in found))
 
     @cached_property
@@ -76,13 +77,13 @@ def terms_of(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in STEM_LETTERS if len(word) >= n)]
 
 
-def maximal_segments(hits: list[tuple[int, int, int, float]]) -> list[tuple[int, int, float]]:
+def maximal_segments(hits: list[tuple[int, int, int, float]], cost: float = TOKEN_COST) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) of scored tokens (index, start, end, score > 0), where every token in
-    between costs `TOKEN_COST`. Linear time: each candidate joins earlier ones only where that raises its score."""
+    between takes `cost` off. Linear time: each candidate joins earlier ones only where that raises its score."""
     kept: list[tuple[float, float, int, int]] = []  # running sum before and after, start, end
     total, index = 0.0, 0
     for place, start, end, score in hits:
-        total -= TOKEN_COST * (place - index - 1)
+        total -= cost * (place - index - 1)
         index = place
         before, total = total, total + score
         while kept:
@@ -128,14 +129,14 @@ def _count_terms(labelled: DataFrame) -> DataFrame:
     return labelled.select("text", "toxic", "fold").mapInArrow(batches, schema).groupBy("fold", "term").agg(*sums)
 
 
-def _learn_weights(counts: DataFrame) -> tuple[dict[str, float], float]:
-    """The weights of telling terms and the decay rate of chance scores, from counts per term.
+def _learn_weights(counts: DataFrame) -> tuple[dict[str, float], float, float]:
+    """The weights of telling terms, the cost of a token and the decay rate of chance scores, from counts per term.
 
     A weight is the term's log-odds under the prior less `DOUBT` standard errors, and at least `LEAST_WEIGHT`.
     """
     totals = counts.where("term = ''").first()
     if totals is None or not totals["toxic"] or not totals["clean"]:
-        return {}, 1.0
+        return {}, TOKEN_COST, 1.0
     toxic_docs, clean_docs = totals["toxic"], totals["clean"]
     share = (F.col("toxic") + F.col("clean")) / (toxic_docs + clean_docs) * PRIOR_DOCS
     in_toxic, in_clean = F.col("toxic") + share, F.col("clean") + share
@@ -151,20 +152,22 @@ def _learn_weights(counts: DataFrame) -> tuple[dict[str, float], float]:
     )
     harmless = longer.join(stems, "stem").groupBy("term").agg(F.max("clean").alias("clean")).orderBy(F.desc("clean"), "term").limit(MODEL_TERMS).collect()
     weights = {r["term"]: 0.0 for r in harmless} | {r["term"]: r["weight"] for r in rows}
-    return weights, _decay_rate(np.array([r["weight"] for r in rows]), np.array([r["tokens"] for r in rows]), totals["tokens"])
+    return weights, *_chance_scores(np.array([r["weight"] for r in rows]), np.array([r["tokens"] for r in rows]), totals["tokens"])
 
 
-def _decay_rate(weights: np.ndarray, tokens: np.ndarray, all_tokens: int) -> float:
-    """The rate at which the best score of clean text falls off: the positive root of E[exp(rate * score)] = 1."""
+def _chance_scores(weights: np.ndarray, tokens: np.ndarray, all_tokens: int) -> tuple[float, float]:
+    """The cost of a token, at least twice what clean text scores by chance, so that its sums fall; and the rate at which its
+    best score falls off, the positive root of E[exp(rate * score)] = 1."""
     if not len(weights):
-        return 1.0
+        return TOKEN_COST, 1.0
     rates = (tokens + 0.5) / (all_tokens + 0.5 * len(tokens) + 1)
+    cost = max(TOKEN_COST, 2 * float(rates @ weights))
     rest, low, high = max(0.0, 1 - rates.sum()), 0.0, 50.0
     for _ in range(60):
         middle = (low + high) / 2
-        mean = rest * math.exp(-TOKEN_COST * middle) + float(np.sum(rates * np.exp(np.minimum(700, middle * (weights - TOKEN_COST)))))
+        mean = rest * math.exp(-cost * middle) + float(np.sum(rates * np.exp(np.minimum(700, middle * (weights - cost)))))
         low, high = (middle, high) if mean < 1 else (low, middle)
-    return max(high, 1e-3)
+    return cost, max(high, 1e-3)
 
 
 def _fit_curve(evidence: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float]:
@@ -193,12 +196,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     some = docs.where(chosen & (_fold(F.col("doc_id")) != 1)).select("doc_id", "text")
     labelled = some.join(usable.where(chosen), "doc_id").withColumn("fold", _fold(F.col("doc_id")))
     counts = cut_lineage(_count_terms(labelled))
-    weights, decay = _learn_weights(counts.where("fold = 0").drop("fold"))
-    first = ToxicityModel(weights, decay)
+    first = ToxicityModel(*_learn_weights(counts.where("fold = 0").drop("fold")))
     keyed = labelled.where("fold = 2").select(F.struct("doc_id", "toxic").alias("doc_id"), "text")
     evidence = F.round(F.least("evidence", F.lit(50.0)), 2).alias("evidence")
     binned = score_texts(keyed, first).groupBy(F.col("doc_id.toxic").alias("toxic"), evidence).count().collect()
-    if not weights or not binned:
+    if not first.weights or not binned:
         return first
     curve = _fit_curve(*(np.array([float(r[c]) for r in binned]) for c in ("evidence", "toxic", "count")))
     # The curve comes from documents that the weights had not seen; now both folds sharpen the weights.
