@@ -117,6 +117,10 @@ def _log_likelihoods(long: DataFrame, grids: dict[str, list[float]]) -> dict[str
     return out
 
 
+# A lambda beyond this is no useful transform: the search ends with an error.
+MOST_LAMBDA = 1e6
+
+
 def fit_yeo_johnson(
     df: DataFrame,
     cols: list[str],
@@ -125,13 +129,12 @@ def fit_yeo_johnson(
     points: int = 41,
     refine_points: int = 21,
     tolerance: float = 1e-7,
-    max_rounds: int = 60,
 ) -> dict[str, tuple[float, float, int]]:
     """Maximum-likelihood lambda per column: {column: (lambda, log_likelihood, n)}.
 
     A coarse grid is refined around each column's best candidate until the step is below
     ``tolerance``. A best candidate on the grid edge moves the grid outwards instead, so optima far
-    from zero are still found. A constant column (zero variance for every lambda) gets lambda 1.
+    from zero are still found, in steps that double. A constant column (zero variance for every lambda) gets lambda 1.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "x").where(F.col("x").isNotNull())
     long = long.persist()
@@ -140,9 +143,7 @@ def fit_yeo_johnson(
         steps = {c: (stop - start) / (points - 1) for c in cols}
         best: dict[str, tuple[float, float, int]] = {}
         active = set(cols)
-        for _ in range(max_rounds):
-            if not active:
-                break
+        while active:
             results = _log_likelihoods(long, {c: grids[c] for c in active})
             for c in list(active):
                 cand = [(lam, ll, n) for lam, ll, n in results[c] if math.isfinite(ll)]
@@ -156,9 +157,12 @@ def fit_yeo_johnson(
                 lo, hi = min(grids[c]), max(grids[c])
                 step = steps[c]
                 if lam in (lo, hi) and len(grids[c]) > 1:
-                    # Optimum at the edge: move the grid outwards at the same step.
-                    centre = lam + (hi - lo) / 2.0 * (1 if lam == hi else -1)
-                    grids[c] = list(np.linspace(centre - (hi - lo) / 2.0, centre + (hi - lo) / 2.0, len(grids[c])))
+                    # Optimum at the edge: look twice as far beyond it.
+                    if abs(lam) > MOST_LAMBDA:
+                        raise ValueError(f"no Yeo-Johnson lambda up to {MOST_LAMBDA:g} maximises the likelihood of {c}")
+                    far = lam + 2.0 * (hi - lo) * (1 if lam == hi else -1)
+                    grids[c] = sorted(np.linspace(lam - (far - lam) / (points - 1), far, points).tolist())
+                    steps[c] = abs(far - lam) / (points - 1)
                     continue
                 if step < tolerance:
                     active.discard(c)

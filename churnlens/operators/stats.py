@@ -213,7 +213,7 @@ def cramers_v(customers: DataFrame, cols: list[str]) -> DataFrame:
     )
     per_pair = cells.groupBy("col_a", "col_b").agg(
         F.first("n").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("rt") * F.col("ct"))).alias("s"),
+        F.sum(F.col("o") / F.col("rt") * (F.col("o") / F.col("ct"))).alias("s"),
         F.count_distinct("x").alias("r"),
         F.count_distinct("y").alias("c"),
     )

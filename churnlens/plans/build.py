@@ -19,8 +19,9 @@ from churnlens.operators.features import feature_table as build_features
 from churnlens.operators.ingest import split_client, split_prices
 from churnlens.operators.prices import customer_price_table
 from churnlens.plans.staged import input_fingerprint, staged_table
-from churnlens.sources.tables import CLIENT, PRICE, read_client, read_price
-from churnlens.sources.workspace import output_path
+from churnlens.sources.io import read_csv_columns
+from churnlens.sources.tables import CLIENT, CLIENT_SCHEMA, PRICE, PRICE_SCHEMA, read_client, read_price
+from churnlens.sources.workspace import output_path, write_and_read, write_table
 
 STAGES = ["client_clean", "price_clean", "customer_price_table", "feature_table", "category_codes", "yeo_johnson_lambdas", "model_table"]
 
@@ -70,3 +71,21 @@ def resumable_feature_build(
     lambdas = {r["column"]: r["lambda"] for r in lambdas_table.collect()}
     model = stage("model_table", lambda: pre.apply_lambdas(untransformed, lambdas))
     return model.select(pre.KEY, pre.LABEL, *pre.SKEWED_COLUMNS, *[F.col(f"{c}_encoded") for c in pre.CATEGORY_COLUMNS])
+
+
+def csv_feature_build(
+    spark: SparkSession, clients_csv: str, prices_csv: str, as_of: dt.date | str | None = None, out: str | None = None
+) -> DataFrame:
+    """Ingestion, merge and features from the two headed CSV exports, customers and monthly prices.
+
+    Columns are found by name. Writes the rejected rows of both, the merged table and the feature table;
+    returns key, channel, origin and the derived features of every customer with prices.
+    """
+    base = out or output_path(spark, clients_csv, "csv_build")
+    clients, rejected = split_client(read_csv_columns(spark, clients_csv, CLIENT_SCHEMA))
+    write_table(rejected, f"{base}/client_quarantine")
+    prices, rejected = split_prices(read_csv_columns(spark, prices_csv, PRICE_SCHEMA))
+    write_table(rejected, f"{base}/price_quarantine")
+    write_table(customer_price_table(clients, prices), f"{base}/customer_price_table")
+    features = write_and_read(build_features(clients, prices, resolve_as_of(as_of)), f"{base}/feature_table")
+    return features.select("id", "channel_sales", "origin_up", *FEATURE_COLUMNS)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import updates as ops
 from churnlens.operators.ingest import split_client
 from churnlens.plans.cleaning import CLEAN_CLIENT
 from churnlens.sources.tables import read_client, read_updates
-from churnlens.sources.workspace import cut_lineage, output_path, write_table
+from churnlens.sources.workspace import output_path, write_and_read, write_table
 
 
 def update_feed_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -21,26 +20,16 @@ def update_feed_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def client_snapshot_upsert(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
-    """Merges the change feed into the clean customer table in place and returns the table.
+    """Merges the change feed into the clean customer table and returns the table.
 
-    The stored table is read (or first built by ingestion), the latest change of each field is
-    applied, and the result replaces the table. Latest-wins is idempotent, so a second run with the
-    same feed changes nothing. The merged rows are checkpointed before the table is replaced, so the
-    write never reads the files it overwrites.
+    Every run starts from the current snapshot, so new customers are there, applies the latest change
+    of each field, and replaces the table. A second run with the same inputs changes nothing. The write
+    reads the raw tables only, never the table it replaces: after a crash the next run restores it whole.
     """
     path = table or f"{output_path(spark, source)}/{CLEAN_CLIENT}"
-    try:
-        current = spark.read.parquet(path)
-        current.schema
-    except AnalysisException:
-        clean, rejected = split_client(read_client(spark, source))
-        write_table(rejected, f"{path}_quarantine")
-        write_table(clean, path)
-        current = spark.read.parquet(path)
-    changes = ops.latest_changes(read_updates(spark, source), current)
-    merged = cut_lineage(ops.apply_changes(current, changes))
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    clean, rejected = split_client(read_client(spark, source))
+    write_table(rejected, f"{path}_quarantine")
+    return write_and_read(ops.apply_changes(clean, ops.latest_changes(read_updates(spark, source), clean)), path)
 
 
 # Reference SQL (DuckDB, views named after the raw tables).

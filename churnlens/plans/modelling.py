@@ -10,6 +10,7 @@ import datetime as dt
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,13 @@ from churnlens.operators.features import feature_table_price_rows, resolve_as_of
 from churnlens.operators.ingest import clean_prices
 from churnlens.operators.stats import column_skewness, correlated_pairs as pairs_above
 from churnlens.plans.featuring import build_feature_table
-from churnlens.plans.staged import input_fingerprint, staged_table, staged_value
+from churnlens.plans.staged import input_fingerprint, stage_path, staged_table, staged_value
 from churnlens.sources.tables import CLIENT, PRICE, read_grid, read_price
-from churnlens.sources.workspace import output_path, write_and_read
+from churnlens.sources.workspace import output_path, write_and_read, write_table
+
+
+#: A table of one row that names the saved model of the latest training run.
+CURRENT_MODEL = "models/churn_forest_current"
 
 
 class ModelInputs:
@@ -124,21 +129,23 @@ class ChurnModel:
         self.inputs = ModelInputs(spark, source, as_of)
         self.spark, self.seed, self.trees = spark, seed, trees
         root = output_path(spark, source)
-        self.model_path = f"{root}/models/churn_forest"
         fingerprint = f"{self.inputs.fingerprint}:{seed}:{trees}"
+        self.model_path = stage_path(f"{root}/models/churn_forest", fingerprint)
         self.rows = mdl.customer_split(self.inputs.model_customers(), seed)
         train = self.rows.where(F.col("split") == "train")
         self.model: PipelineModel = staged_value(
             spark,
-            self.model_path,
+            f"{root}/models/churn_forest",
             fingerprint,
-            lambda: mdl.churn_pipeline(self.inputs.feature_names, num_trees=trees, seed=seed).fit(train).write().overwrite().save(self.model_path),
-            lambda: PipelineModel.load(self.model_path),
+            lambda path: mdl.churn_pipeline(self.inputs.feature_names, num_trees=trees, seed=seed).fit(mdl.fitting_rows(train)).write().overwrite().save(path),
+            PipelineModel.load,
         )
         self.predictions = staged_table(
             spark, f"{root}/churn_predictions", fingerprint, lambda: self._score(self.rows).select(pre.KEY, "split", pre.LABEL, "probability", "prediction")
         )
         self.importances_path = f"{root}/feature_importance"
+        # Scoring runs find the model of the latest training run here.
+        write_table(spark.createDataFrame([(self.model_path,)], "model_path string").coalesce(1), f"{root}/{CURRENT_MODEL}")
 
     def _score(self, rows: DataFrame) -> DataFrame:
         scored = mdl.churn_probability(self.model.transform(rows))
@@ -197,14 +204,25 @@ def feature_importance(spark: SparkSession, source: str, as_of: dt.date | str |
     return ChurnModel(spark, source, as_of).importances()
 
 
+def saved_model_path(spark: SparkSession, source: str) -> str | None:
+    """Where the latest training run on the inputs at ``source`` saved its model; None before the first."""
+    try:
+        row = spark.read.parquet(f"{output_path(spark, source)}/{CURRENT_MODEL}").first()
+    except AnalysisException:
+        return None
+    return row and row["model_path"]
+
+
 def churn_scoring(spark: SparkSession, source: str, as_of: dt.date | str | None = None, model_path: str | None = None) -> DataFrame:
-    """Loads the saved churn model and scores every current customer with complete model columns;
-    writes the scores table, replacing the previous one."""
+    """Loads a saved churn model, by default that of the latest training run, and scores every current customer with
+    complete model columns; writes the scores table, replacing the previous one. Never trains: without a saved model
+    it raises an error."""
     as_of = resolve_as_of(as_of)
     if model_path is None:
-        model = ChurnModel(spark, source, as_of).model
-    else:
-        model = PipelineModel.load(model_path)
+        model_path = saved_model_path(spark, source)
+    if model_path is None:
+        raise ValueError("no churn model is saved for these inputs; run churn_model_run first or name a model_path")
+    model = PipelineModel.load(model_path)
     features = build_feature_table(spark, source, as_of)
     numeric = [c for c in pre.feature_names(features.columns) if not c.endswith("_encoded")]
     rows = features.select(pre.KEY, pre.LABEL, *pre.CATEGORY_COLUMNS, *numeric).na.drop("any", subset=numeric)
@@ -235,7 +253,7 @@ def cross_validate(
     data = _assembled_folds(m).persist()
     try:
         def run(fold: int):
-            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(data.where(F.col("fold") != fold))
+            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(mdl.fitting_rows(data.where(F.col("fold") != fold)))
             held = data.where(F.col("fold") == fold)
             scored = mdl.churn_probability(model.transform(held))
             r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("a")).first()
@@ -258,7 +276,7 @@ def _prefix_forest_accuracy(
     seed, seed + 1, ... Each part is grown once, and every count is scored from the tree-weighted
     mean probability of its prefix of parts.
     """
-    train = data.where(F.col("fold") != fold)
+    train = mdl.fitting_rows(data.where(F.col("fold") != fold))
     held = data.where(F.col("fold") == fold).select(pre.KEY, "label", "features")
     sizes = [b - a for a, b in zip([0, *counts[:-1]], counts)]
     union = None
@@ -333,7 +351,7 @@ def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None =
                 num_trees=int(best_setting["n_estimators"]),
                 max_depth=int(best_setting["_depth"]),
                 min_leaf=int(best_setting["effective_min_samples_leaf"]),
-            ).fit(data)
+            ).fit(mdl.fitting_rows(data))
             best.write().overwrite().save(f"{output_path(spark, source)}/models/grid_best")
     finally:
         data.unpersist()
@@ -362,7 +380,7 @@ def grain_leakage_check(spark: SparkSession, source: str, as_of: dt.date | str |
         try:
             train = data.where(F.col("split") == "train")
             test = data.where(F.col("split") == "test")
-            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(train)
+            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(mdl.fitting_rows(train))
             majority = mdl.majority_label(train)
             scored = mdl.churn_probability(model.transform(test))
             r = scored.agg(

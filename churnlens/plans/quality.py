@@ -12,7 +12,7 @@ from churnlens.operators import profile as prof
 from churnlens.operators import stats
 from churnlens.operators.customers import distinct_customers
 from churnlens.plans.featuring import build_feature_table
-from churnlens.sources.tables import CLIENT, CLIENT_DATE_COLUMNS, PRICE, UPDATES, read_client, read_price, read_updates
+from churnlens.sources.tables import CLIENT, CLIENT_DATE_COLUMNS, PRICE, UPDATES, read_client, read_price, table_path
 
 # Categorical customer columns of the association table, in pair order.
 CATEGORICAL_COLUMNS = ["channel_sales", "origin_up", "has_gas", "churn"]
@@ -24,8 +24,8 @@ def _raw(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 def column_audit(spark: SparkSession, source: str) -> DataFrame:
     """Position, type and non-null count of every raw column."""
-    tables = {**_raw(spark, source), UPDATES: read_updates(spark, source)}
-    return stats.column_audit(tables)
+    # As stored: columns that no schema here declares are part of the audit.
+    return stats.column_audit({t: spark.read.parquet(table_path(source, t)) for t in (CLIENT, PRICE, UPDATES)})
 
 
 def date_parse_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -1,19 +1,19 @@
 """Stage tables that are reused while their inputs are unchanged.
 
-A stage is written in full, then marked finished with a fingerprint of its inputs and parameters.
-A later run with the same fingerprint reads the stored table; a stage left half written has no
-marker and is computed again.
+A stage is stored in a folder named after a fingerprint of its inputs and parameters, then marked finished. A later run
+with the same fingerprint reads the stored table. Runs with other inputs write elsewhere, so none can return another's
+rows, and a stage left half written has no marker and is computed again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.sources.tables import table_path
 
@@ -21,24 +21,29 @@ MARKER = "_stage_done"
 
 
 def input_fingerprint(spark: SparkSession, source: str, tables: list[str], **params) -> str:
-    """Hash of the input files (names, and size and time where the file system is local) and params."""
+    """Hash of the input files (path, size and time of change, on any file system) and params.
+
+    The file list is reduced to a count and a sum of hashes on the cluster.
+    """
     entries = []
     for t in tables:
-        files = sorted(spark.read.parquet(table_path(source, t)).inputFiles())
-        for f in files:
-            local = f[len("file:"):] if f.startswith("file:") else f
-            stat = os.stat(local) if os.path.exists(local) else None
-            entries.append([f, stat.st_size if stat else None, stat.st_mtime_ns if stat else None])
+        files = spark.read.format("binaryFile").load(table_path(source, t)).select("path", "length", "modificationTime")
+        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        entries.append([t, *map(str, files.agg(F.count("*"), F.sum(mark)).first())])
     blob = json.dumps({"files": entries, "params": {k: str(v) for k, v in sorted(params.items())}}, sort_keys=True)
     return hashlib.sha256(blob.encode("utf-8")).hexdigest()
 
 
-def is_finished(spark: SparkSession, path: str, fingerprint: str) -> bool:
+def stage_path(path: str, fingerprint: str) -> str:
+    """Where the stage ``path`` is stored for these inputs."""
+    return f"{path}/{hashlib.sha256(fingerprint.encode('utf-8')).hexdigest()[:20]}"
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
     try:
-        row = spark.read.json(f"{path}{MARKER}").first()
+        return spark.read.json(f"{path}{MARKER}").first() is not None
     except AnalysisException:
         return False
-    return row is not None and row["fingerprint"] == fingerprint
 
 
 def mark_finished(spark: SparkSession, path: str, fingerprint: str) -> None:
@@ -46,16 +51,18 @@ def mark_finished(spark: SparkSession, path: str, fingerprint: str) -> None:
 
 
 def staged_table(spark: SparkSession, path: str, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path`` if it was finished with ``fingerprint``; else builds, writes and marks it."""
-    if not is_finished(spark, path, fingerprint):
-        build().write.mode("overwrite").parquet(path)
-        mark_finished(spark, path, fingerprint)
-    return spark.read.parquet(path)
-
-
-def staged_value(spark: SparkSession, path: str, fingerprint: str, build: Callable[[], None], load: Callable[[], object]):
-    """Like ``staged_table`` for anything with its own writer, such as a saved model."""
-    if not is_finished(spark, path, fingerprint):
-        build()
-        mark_finished(spark, path, fingerprint)
-    return load()
+    """The stage's table if it was finished with ``fingerprint``; else builds, writes and marks it."""
+    stored = stage_path(path, fingerprint)
+    if not is_finished(spark, stored):
+        build().write.mode("overwrite").parquet(stored)
+        mark_finished(spark, stored, fingerprint)
+    return spark.read.parquet(stored)
+
+
+def staged_value(spark: SparkSession, path: str, fingerprint: str, build: Callable[[str], None], load: Callable[[str], object]):
+    """Like ``staged_table`` for anything with its own writer, such as a saved model; both get the path."""
+    stored = stage_path(path, fingerprint)
+    if not is_finished(spark, stored):
+        build(stored)
+        mark_finished(spark, stored, fingerprint)
+    return load(stored)

@@ -114,15 +114,18 @@ def read_grid(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, GRID)
 
 
-def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Opens a raw table as a file stream.
 
     A streaming file source watches a folder. A table stored as one file is watched through its
     parent folder with a file-name filter; a table stored as a folder of parts is watched directly,
-    so new part files become new micro-batches.
+    so new part files are read by the next run. One micro-batch takes all files that wait, unless
+    ``max_files_per_trigger`` limits it.
     """
     path = table_path(base, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

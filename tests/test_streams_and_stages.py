@@ -1,10 +1,13 @@
 """Streams restart from their checkpoint without counting twice; staged builds resume."""
 
+import glob
 import os
 import shutil
 
+import pytest
+
 from churnlens.plans import build
-from churnlens.plans.staged import MARKER
+from churnlens.plans.staged import MARKER, staged_table
 from churnlens.streaming import feeds
 from compare import assert_same_rows
 from conftest import duck
@@ -31,10 +34,23 @@ def test_build_resumes_after_a_half_written_stage(spark, sf0001, scratch):
     full = build.resumable_feature_build(spark, sf0001, as_of="2016-01-01", out=f"{scratch}/a").collect()
     base = f"{scratch}/b"
     build.resumable_feature_build(spark, sf0001, as_of="2016-01-01", out=base)
-    # A stop during the feature stage: its table is gone and it was never marked finished.
-    shutil.rmtree(f"{base}/feature_table{MARKER}")
-    shutil.rmtree(f"{base}/feature_table")
-    os.makedirs(f"{base}/feature_table")
+    # A stop during the feature stage: its table is half written and it was never marked finished.
+    marker = glob.glob(f"{base}/feature_table/*{MARKER}")[0]
+    shutil.rmtree(marker)
+    shutil.rmtree(marker.removesuffix(MARKER))
+    os.makedirs(marker.removesuffix(MARKER))
     resumed = build.resumable_feature_build(spark, sf0001, as_of="2016-01-01", out=base).collect()
     assert_same_rows(resumed, full)
-    assert os.path.exists(f"{base}/feature_table{MARKER}")
+    assert os.path.exists(marker)
+
+
+def test_a_stopped_run_leaves_the_stages_of_others_alone(spark, scratch):
+    first = spark.createDataFrame([(1,)], "x int")
+
+    def stops():
+        raise RuntimeError("stopped before the marker")
+
+    assert staged_table(spark, f"{scratch}/s", "a", lambda: first).collect() == first.collect()
+    with pytest.raises(RuntimeError):
+        staged_table(spark, f"{scratch}/s", "b", stops)
+    assert staged_table(spark, f"{scratch}/s", "a", stops).collect() == first.collect()
