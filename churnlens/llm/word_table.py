@@ -14,7 +14,7 @@ class WordTable(dict):
     starts afresh when it holds more than `most` words, which bounds its memory whatever the vocabulary.
     """
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 200_000):
         super().__init__()
         self.compute, self.most, self.new = compute, most, []
         self._reset()
