@@ -10,6 +10,7 @@ from churnlens.llm.decontamination import find_contamination
 from churnlens.llm.merkle import changed_paragraphs, fingerprint, likeness, with_next_document
 from churnlens.llm.sharding import assign_shards
 from churnlens.llm.toxicity import TOKEN_COST, maximal_segments, score_texts, train_toxicity
+from odd_texts import no_docs, odd_docs
 from pyspark.sql import functions as F
 
 

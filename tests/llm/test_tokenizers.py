@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from churnlens.llm.bpe import decode_ids, encode_texts, load_codec, read_vocabulary
 from churnlens.llm.token_counts import count_prefix_tokens, load_counter
+from odd_texts import no_docs, odd_docs
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
