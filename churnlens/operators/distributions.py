@@ -125,3 +125,5 @@ SELECT s.churn, grid.point::INTEGER AS point, grid.x,
 FROM s JOIN r USING (churn), grid, g
 GROUP BY s.churn, grid.point, grid.x, s.h
 """
+
+FORECAST_DENSITY_BY_LABEL_SQL = DENSITY_BY_LABEL_SQL.replace("cons_12m", "forecast_cons_12m")

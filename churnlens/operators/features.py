@@ -91,13 +91,16 @@ def tenure_days(client: DataFrame, as_of: dt.date | str | None = None) -> DataFr
     return rows.select("id", tenure_column(as_of).alias("tenure"))
 
 
-def feature_table(customers: DataFrame, prices: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def feature_table(
+    customers: DataFrame, prices: DataFrame, as_of: dt.date | str | None = None, merged: DataFrame | None = None
+) -> DataFrame:
     """The full feature table: customer_price_table columns, then the eleven derived features.
 
-    One row per clean customer with at least one clean price row.
+    One row per clean customer with at least one clean price row. ``merged`` is a stored
+    customer_price_table of the same inputs, which then is not computed again.
     """
     as_of = resolve_as_of(as_of)
-    merged = customer_price_table(customers, prices)
+    merged = customer_price_table(customers, prices) if merged is None else merged
     changes = customer_price_changes(prices)
     table = with_consumption_features(merged.join(changes, "id", "inner")).withColumn("tenure", tenure_column(as_of))
     return table.select(*merged.columns, *FEATURE_COLUMNS)

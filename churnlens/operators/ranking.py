@@ -42,11 +42,18 @@ def running_start(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_w", weight if weight is not None else F.lit(1))
     )
-    before = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = cut_lineage(ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0))))
-    totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_w").alias("_tot"))
+    if weight is None:
+        # The low bits of these ids number the rows of a partition in its sorted order, without another shuffle.
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+        ranged = ranged.sortWithinPartitions(*[F.col(c) for c in group_cols], *order).withColumn("_local", place)
+    else:
+        before = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        ranged = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+    ranged = cut_lineage(ranged)
+    totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_w").alias("_tot"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
+    offset = F.coalesce(F.sum("_tot").over(earlier), F.lit(0)) - F.col("_first")
+    offsets = totals.withColumn("_off", offset).drop("_tot", "_first")
     # offsets has at most partitions x groups rows, so it is broadcast.
     joined = ranged.join(F.broadcast(offsets), ["_part", *group_cols], "inner")
     return joined.withColumn(out_col, F.col("_off") + F.col("_local")).drop("_part", "_w", "_local", "_off")

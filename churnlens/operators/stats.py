@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.numeric import bias_adjusted_skewness, pearson_from_moments
 from churnlens.operators.ranking import running_start
+from churnlens.sources.workspace import cut_lineage
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType)
 
@@ -164,20 +165,39 @@ def correlated_pairs(df: DataFrame, cols: list[str], threshold: float = 0.9) ->
     return pairs.select(F.col("col_b").alias("column_1"), F.col("col_a").alias("column_2"), "r")
 
 
+def mean_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The columns with each value replaced by its 1-based mean rank; the values must not be NULL.
+
+    Distinct values are ranked by their counts, so ties never meet in one task. Values that hold a
+    thousandth of the rows or more, at most 1,000 per column, get their rank by broadcast; the rest by a join.
+    """
+    rows = cut_lineage(df.select(*cols).withColumn("_row", F.monotonically_increasing_id()))
+    long = to_long(rows, cols, ids=["_row"])
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_start(counts, ["column"], ["value"], weight=F.col("_c"), out_col="_s")
+    ranks = cut_lineage(placed.select("column", "value", "_c", (F.col("_s") + (F.col("_c") + 1) / 2).alias("_rank")))
+    frequent = F.col("_c") * 1000 >= rows.count()
+    common = ranks.where(frequent).select("column", "value", F.col("_rank").alias("_common"))
+    marked = long.join(F.broadcast(common), ["column", "value"], "left")
+    known = marked.where(F.col("_common").isNotNull()).select("_row", "column", F.col("_common").alias("_rank"))
+    rare = marked.where(F.col("_common").isNull()).join(ranks.where(~frequent), ["column", "value"]).select("_row", "column", "_rank")
+    wide = known.unionByName(rare).groupBy("_row").agg(*[F.max(F.when(F.col("column") == c, F.col("_rank"))).alias(c) for c in cols])
+    return wide.drop("_row")
+
+
 def spearman_correlation(customers: DataFrame) -> DataFrame:
     """Spearman rho of every pair of numeric columns (col_a before col_b) over complete rows.
 
-    MLlib ranks each column with a distributed sort, giving ties their mean rank, and correlates
-    the ranks. A constant column gives NULL.
+    Ties share their mean rank. A constant column gives NULL.
     """
     cols = numeric_columns(customers)
     complete = customers.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop("any")
-    vec = VectorAssembler(inputCols=cols, outputCol="_f").transform(complete).select("_f")
+    vec = VectorAssembler(inputCols=cols, outputCol="_f").transform(mean_ranks(complete, cols)).select("_f")
     spark: SparkSession = customers.sparkSession
     rows = []
     if vec.limit(1).count() > 0:
         # The result is a cols x cols matrix: its size is fixed by the schema, not the data.
-        m = Correlation.corr(vec, "_f", "spearman").head()[0].toArray()
+        m = Correlation.corr(vec, "_f", "pearson").head()[0].toArray()
         for a in range(len(cols)):
             for b in range(a + 1, len(cols)):
                 v = float(m[a, b])

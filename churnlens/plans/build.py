@@ -51,10 +51,7 @@ def resumable_feature_build(
     clients = stage("client_clean", client_stage)
     prices = stage("price_clean", price_stage)
     merged = stage("customer_price_table", lambda: customer_price_table(clients, prices))
-    features = stage(
-        "feature_table",
-        lambda: build_features(clients, prices, as_of).select(*merged.columns, *FEATURE_COLUMNS),
-    )
+    features = stage("feature_table", lambda: build_features(clients, prices, as_of, merged))
     codes = stage("category_codes", lambda: pre.category_codes(features))
     untransformed = pre.untransformed_model_rows(features, codes)
 
@@ -86,6 +83,6 @@ def csv_feature_build(
     write_table(rejected, f"{base}/client_quarantine")
     prices, rejected = split_prices(read_csv_columns(spark, prices_csv, PRICE_SCHEMA))
     write_table(rejected, f"{base}/price_quarantine")
-    write_table(customer_price_table(clients, prices), f"{base}/customer_price_table")
-    features = write_and_read(build_features(clients, prices, resolve_as_of(as_of)), f"{base}/feature_table")
+    merged = write_and_read(customer_price_table(clients, prices), f"{base}/customer_price_table")
+    features = write_and_read(build_features(clients, prices, resolve_as_of(as_of), merged), f"{base}/feature_table")
     return features.select("id", "channel_sales", "origin_up", *FEATURE_COLUMNS)

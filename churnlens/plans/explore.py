@@ -58,3 +58,8 @@ def scatter_by_label(spark: SparkSession, source: str, bins: int = dist.DEFAULT_
 def density_by_label(spark: SparkSession, source: str) -> DataFrame:
     """Smoothed density of yearly consumption per churn class, scaled by the class share."""
     return dist.density_by_label(read_client(spark, source))
+
+
+def forecast_density_by_label(spark: SparkSession, source: str) -> DataFrame:
+    """The same density for the consumption forecast of the next 12 months."""
+    return dist.density_by_label(read_client(spark, source), "forecast_cons_12m")

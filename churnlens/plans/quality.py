@@ -12,7 +12,9 @@ from churnlens.operators import profile as prof
 from churnlens.operators import stats
 from churnlens.operators.customers import distinct_customers
 from churnlens.plans.featuring import build_feature_table
+from churnlens.plans.pricing import customer_price_table
 from churnlens.sources.tables import CLIENT, CLIENT_DATE_COLUMNS, PRICE, UPDATES, read_client, read_price, table_path
+from churnlens.sources.workspace import cut_lineage
 
 # Categorical customer columns of the association table, in pair order.
 CATEGORICAL_COLUMNS = ["channel_sales", "origin_up", "has_gas", "churn"]
@@ -129,6 +131,21 @@ def profile_alerts(spark: SparkSession, source: str) -> DataFrame:
     return prof.profile_alerts(read_client(spark, source))
 
 
+def _merged(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    # Stored once: the audits and profiles read it several times.
+    return {"customer_price_table": cut_lineage(customer_price_table(spark, source))}
+
+
+def merged_column_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Position, type and non-null count of every column of the customers merged with their price features."""
+    return stats.column_audit(_merged(spark, source))
+
+
+def merged_profile_columns(spark: SparkSession, source: str) -> DataFrame:
+    """Per-column profile of the customers merged with their price features, numbers and text."""
+    return prof.profile_columns(_merged(spark, source))
+
+
 # Reference SQL (DuckDB, views named after the raw tables). Column lists come from the schemas.
 def _client_numeric() -> list[str]:
     from churnlens.sources.tables import CLIENT_SCHEMA
