@@ -28,13 +28,48 @@ class Kind:
 
 
 _LOCAL = "A-Za-z0-9._%+-"
+#: Countries by the length of their account numbers (IBAN), country code and check digits included.
+ACCOUNT_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Accounts of exactly their country's length, so that a match never takes in the word after it; spaces may stand
+    between groups of four."""
+
+    def rest(size: int) -> str:
+        groups, left = divmod(size - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{left}}}" if left else "")
+
+    countries = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(size)}" for size, codes in ACCOUNT_COUNTRIES.items())
+    return rf"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{countries})(?![A-Z0-9])"
+
+
 KINDS = [
     Kind("email", rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact|write|kontakt|correo|courriel"),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", ".", 0.6, r"\bip\b|address|host|server|login|adresse|direcci"),
     # 14 to 19 digits with single separators, and no digit that the plain pattern would also take on either side.
     Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])", "", 0.7, "card|credit|visa|master|amex|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.7, "phone|tel|call|mobile|cell|fax|anruf|llama|appel"),
-    Kind("iban", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Z0-9])", "", 0.9, "iban|account|bank|konto|cuenta|compte"),
+    Kind("iban", _account_pattern(), "", 0.9, "iban|account|bank|konto|cuenta|compte"),
 ]
 #: Kinds whose spans are fixed by pattern and checksum alone.
 BASE_KINDS = ["email", "ip", "card", "phone"]
