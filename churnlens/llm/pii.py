@@ -22,7 +22,7 @@ class Kind:
 
     name: str
     pattern: str
-    needs: str  # a character without which a text has no match
+    needs: str  # a character, or a short pattern, without which a text has no match
     score: float  # of a confirmed span without context
     context: str  # words before a span that raise its score
 
@@ -67,9 +67,9 @@ KINDS = [
     Kind("email", rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact|write|kontakt|correo|courriel"),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", ".", 0.6, r"\bip\b|address|host|server|login|adresse|direcci"),
     # 14 to 19 digits with single separators, and no digit that the plain pattern would also take on either side.
-    Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])", "", 0.7, "card|credit|visa|master|amex|karte|tarjeta|carte"),
+    Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])", r"[0-9][\x20-]?[0-9]", 0.7, "card|credit|visa|master|amex|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.7, "phone|tel|call|mobile|cell|fax|anruf|llama|appel"),
-    Kind("iban", _account_pattern(), "", 0.9, "iban|account|bank|konto|cuenta|compte"),
+    Kind("iban", _account_pattern(), "[0-9]{2}", 0.9, "iban|account|bank|konto|cuenta|compte"),
 ]
 #: Kinds whose spans are fixed by pattern and checksum alone.
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -139,7 +139,7 @@ def _spans_of(kind: Kind, rank: int, text: Column) -> Column:
     pairs = F.filter(F.arrays_zip(pieces.alias("piece"), matches.alias("match")), lambda p: p["match"].isNotNull())
     none = F.array().cast(f"array<{_SPAN}>")
     found = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    likely = F.contains(text, F.lit(kind.needs)) if kind.needs else text.rlike("[0-9]{2}")
+    likely = F.contains(text, F.lit(kind.needs)) if len(kind.needs) == 1 else text.rlike(kind.needs)
     return F.when(likely, found).otherwise(none)
 
 
