@@ -362,7 +362,8 @@ def grain_leakage_check(spark: SparkSession, source: str, as_of: dt.date | str |
     """Holdout accuracy when repeated price rows are split at random, against a split by customer.
 
     Splitting rows puts most customers on both sides, so the forest is scored on customers it has
-    already seen; splitting customers keeps every customer on one side.
+    already seen; splitting customers keeps every customer on one side. Both forests are fitted on all
+    their training rows: a sample of customers would leave most of the others unseen and hide the effect.
     """
     m = ModelInputs(spark, source, as_of)
     price_rows = feature_table_price_rows(m.features, clean_prices(read_price(spark, source)))
@@ -380,7 +381,7 @@ def grain_leakage_check(spark: SparkSession, source: str, as_of: dt.date | str |
         try:
             train = data.where(F.col("split") == "train")
             test = data.where(F.col("split") == "test")
-            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(mdl.fitting_rows(train))
+            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(train)
             majority = mdl.majority_label(train)
             scored = mdl.churn_probability(model.transform(test))
             r = scored.agg(

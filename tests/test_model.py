@@ -81,3 +81,26 @@ def test_prefix_forests_score_like_their_parts(spark):
     assert got[3] == pytest.approx(acc3)
     assert got[5] == pytest.approx(acc5)
     data.unpersist()
+
+
+class CountingForest:
+    """A forest that notes how many rows it is fitted on."""
+
+    def __init__(self, forest, fitted):
+        self.forest, self.fitted = forest, fitted
+
+    def fit(self, rows):
+        self.fitted.append(rows.count())
+        return self.forest.fit(rows)
+
+
+def test_leakage_check_fits_on_all_training_rows(spark, sf0001, monkeypatch):
+    from churnlens.plans.modelling import grain_leakage_check
+
+    fitted, forest = [], mdl.forest
+    monkeypatch.setattr(mdl.fitting_rows, "__defaults__", (20, pre.KEY))
+    monkeypatch.setattr(mdl, "forest", lambda *a, **k: CountingForest(forest(*a, **k | {"max_depth": 3}), fitted))
+    rows = grain_leakage_check(spark, sf0001, "2016-01-01", trees=2).collect()
+    assert [r["scenario"] for r in rows] == ["row_split", "customer_split"]
+    # Three in ten rows are held out, so the rest is what the forest must have seen.
+    assert all(0.15 < r["test_rows"] / (r["test_rows"] + n) < 0.45 for r, n in zip(rows, fitted))
