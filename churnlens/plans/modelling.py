@@ -129,7 +129,8 @@ class ChurnModel:
         self.inputs = ModelInputs(spark, source, as_of)
         self.spark, self.seed, self.trees = spark, seed, trees
         root = output_path(spark, source)
-        fingerprint = f"{self.inputs.fingerprint}:{seed}:{trees}"
+        # Names the way of fitting too, so that a stored model whose codes come from a sample is not reused.
+        fingerprint = f"{self.inputs.fingerprint}:{seed}:{trees}:prepared on all"
         self.model_path = stage_path(f"{root}/models/churn_forest", fingerprint)
         self.rows = mdl.customer_split(self.inputs.model_customers(), seed)
         train = self.rows.where(F.col("split") == "train")
@@ -137,7 +138,7 @@ class ChurnModel:
             spark,
             f"{root}/models/churn_forest",
             fingerprint,
-            lambda path: mdl.churn_pipeline(self.inputs.feature_names, num_trees=trees, seed=seed).fit(mdl.fitting_rows(train)).write().overwrite().save(path),
+            lambda path: mdl.fit_churn_pipeline(train, self.inputs.feature_names, num_trees=trees, seed=seed).write().overwrite().save(path),
             PipelineModel.load,
         )
         self.predictions = staged_table(

@@ -64,6 +64,21 @@ def test_unseen_categories_get_the_extra_code(spark):
     assert [r[0] for r in out] == [2.0]
 
 
+def test_codes_and_transform_learn_from_rows_outside_the_forest_s_sample(spark, scratch):
+    df = made_up_customers(spark, n=300)
+    # One customer has a channel of its own and is not in the sample.
+    sample = {r["id"] for r in mdl.fitting_rows(df, 60).select("id").collect()}
+    rare = next(r["id"] for r in df.select("id").collect() if r["id"] not in sample)
+    df = df.withColumn("channel_sales", F.when(F.col("id") == rare, "d").otherwise(F.col("channel_sales")))
+    model = mdl.fit_churn_pipeline(df, FEATURES, most=60, num_trees=3, max_depth=3)
+    model.write().overwrite().save(f"{scratch}/model")
+    out = PipelineModel.load(f"{scratch}/model").transform(df)
+    assert out.where(F.col("id") == rare).first()["channel_sales_encoded"] == 3.0
+    assert list(model.stages[0].labelsArray[0]) == ["a", "b", "c", "d"]
+    whole = pre.YeoJohnson(inputCols=pre.SKEWED_COLUMNS).fit(df)
+    assert model.stages[2].getOrDefault("lambdas") == pytest.approx(whole.getOrDefault("lambdas"))
+
+
 def test_prefix_forests_score_like_their_parts(spark):
     from churnlens.plans.modelling import _prefix_forest_accuracy
 
