@@ -2,7 +2,7 @@
 
 Within each source the documents are shuffled by a seeded hash and ranked. Sorting all documents by their fractional
 rank, rank over size of the source, interleaves the sources in proportion, and cutting that order into equal runs gives
-every shard the same mixture. Both orders are taken in hash buckets of bounded size plus running bucket totals, so no
+every shard the same mixture. Each source starts at an offset of its own, so that sources of a few documents spread too. Both orders are taken in hash buckets of bounded size plus running bucket totals, so no
 source and no order is ever sorted in one task, and a task that runs again gets the same rows.
 """
 
@@ -63,7 +63,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_rows: int
     shuffled = F.shiftrightunsigned("_key", 11) / F.lit(float(2**53))
     ties = ["_key", "doc_id", "text_crc32", "size"]
     ranked = _position(rows, ["_stratum"], shuffled, ties, buckets)
-    mixed = ranked.withColumn("_fraction", (F.col("_position") + 0.5) / F.col("_total")).drop("_position", "_total")
+    # 20 bits, so that the sum stays exact and the fraction below 1.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_stratum"), 44) / F.lit(float(2**20))
+    mixed = ranked.withColumn("_fraction", (F.col("_position") + offset) / F.col("_total")).drop("_position", "_total")
     placed = _position(mixed.withColumn("_all", F.lit(0)), ["_all"], F.col("_fraction"), ["_fraction", "_stratum", *ties], buckets)
     shard = equal_groups(F.col("_position"), F.col("_total"), shards)
     small, extra = F.floor(F.col("_total") / shards), F.col("_total") % shards

@@ -78,6 +78,13 @@ def test_shards_are_even_and_mixed(spark, odd_docs, no_docs):
     assert assign_shards(no_docs, 8).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    rows = [(i, f"text {i}", f"site{i}" if i % 2 else "big") for i in range(4000)]
+    out = assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), 8, bucket_rows=100).collect()
+    held = Counter(r.shard for r in out if r.source != "big")
+    assert all(abs(held[s] - 250) <= 60 for s in range(8))
+
+
 def test_fingerprints_locate_edits(spark):
     a = "First line. It has two sentences.\nSecond line.\n\nThird, in a new section."
     pairs = [(a, a), (a, a.replace("Second", "Other")), (a, "Nothing alike here"), ("", None), ("", "x")]
