@@ -1,13 +1,15 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
 Public notice texts of each licence family, shortened in many ways, and ordinary paragraphs of the corpus train a logistic
-regression over hashed words and word pairs. It gives every paragraph a family or none. The least probability that counts
+regression over hashed words and word pairs. It gives every line, and every run of lines that a wrapped notice could fill, a
+family or none; of runs that overlap, the one that fits a notice best stands. The least probability that counts
 as known is calibrated on paragraphs kept out of training, and a prediction stands only if the paragraph also holds most of
 a notice of that family. All steps are DataFrame expressions and `pyspark.ml` stages.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -44,6 +46,12 @@ UNKNOWN = "none"
 TRAINING_PARAGRAPHS = 8_000
 #: Share of the distinct words and word pairs of a notice that a paragraph must hold to confirm a prediction.
 LEAST_SHARE = 0.6
+#: A wrapped notice has at most so many lines, a word on each, and so many characters between its first line and its last:
+#: twice those of the longest notice.
+MOST_LINES, MOST_INNER_CHARS = (2 * max(size(n) for _, n in NOTICES) for size in (lambda n: len(n.split()), len))
+#: Terms that a further line must add to a notice: over one, as a stray word that the notice also has adds one, and under
+#: what a line of one word adds in a notice that has the word twice.
+LINE_COST = 1.25
 _HASHER = {"numFeatures": 1 << 14, "binary": True, "inputCol": "terms", "outputCol": "features"}
 
 
@@ -64,6 +72,33 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "").withColumn("paragraph", F.col("paragraph") + 1)
 
 
+def line_runs(docs: DataFrame, telling: str) -> DataFrame:
+    """One row per line with text, and per run of such lines that a wrapped notice could fill, if it matches `telling` in
+    lower case: the columns of `docs` but for `text`, `paragraph` (the first line's number from 1 on), `lines` and `text`."""
+
+    def runs(lines: Column) -> Column:
+        def starting(line: Column, place: Column) -> Column:
+            ahead = F.slice(lines, place + 1, F.lit(MOST_LINES))
+
+            def fits(n: Column) -> Column:
+                inner = F.slice(ahead, F.lit(2), F.greatest(n - 2, F.lit(0)))
+                whole = F.forall(F.slice(ahead, F.lit(1), n), lambda x: F.trim(x) != "")
+                return whole & (F.length(F.array_join(inner, " ")) <= MOST_INNER_CHARS)
+
+            def run(n: Column) -> Column:
+                text = F.array_join(F.slice(ahead, F.lit(1), n), "\n")
+                return F.struct((place + 1).alias("paragraph"), n.alias("lines"), text.alias("text"))
+
+            return F.transform(F.filter(F.sequence(F.lit(1), F.size(ahead)), fits), run)
+
+        return F.filter(F.flatten(F.transform(lines, starting)), lambda r: F.lower(r["text"]).rlike(telling))
+
+    likely = docs.where(F.lower("text").rlike(telling))
+    others = [c for c in docs.columns if c != "text"]
+    found = F.transform(F.array(F.split("text", "\n", -1)), runs)[0]
+    return likely.select(*others, F.explode(found).alias("run")).select(*others, "run.*")
+
+
 def _notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "family string, notice string")
 
@@ -77,15 +112,41 @@ def _training_notices(spark: SparkSession) -> DataFrame:
     return less.select("family", F.explode(F.array(*around)).alias("text"))
 
 
-def _notice_share(spark: SparkSession, family: Column | None = None) -> Column:
-    """The largest share of a notice's terms among a row's `terms`; of notices of `family` only, if given."""
+def _notice_share(spark: SparkSession, family: Column | None = None, count: bool = False) -> Column:
+    """The largest share (or `count`) of a notice's terms among a row's `terms`; of notices of `family` only, if given."""
     shares = []
     for name, notice in _notices(spark).select("family", terms(F.col("notice"))).collect():
-        share = F.size(F.array_intersect("terms", F.array(*map(F.lit, notice)))) / len(notice)
+        share = F.size(F.array_intersect("terms", F.array(*map(F.lit, notice)))) / (1 if count else len(notice))
         shares.append(share if family is None else F.when(family == name, share))
     return F.greatest(*shares)
 
 
+def _telling_words(spark: SparkSession) -> str:
+    """A pattern of words without which no text holds `LEAST_SHARE` of any notice's terms."""
+    words = set()
+    for (notice,) in _notices(spark).select(terms(F.col("notice"))).collect():
+        left = notice
+        for word in sorted((t for t in notice if " " not in t), key=lambda w: (-len(w), w)):
+            if len(left) < LEAST_SHARE * len(notice):
+                break
+            words.add(word)
+            left = [t for t in left if word not in t.split(" ")]
+    return "|".join(re.escape(w) for w in sorted(words))
+
+
+def _best_runs(hits: DataFrame) -> DataFrame:
+    """Of the runs of one document (`_row`) and family that share lines, the one that holds most of a notice for its length."""
+    hit = F.struct((LINE_COST * (F.col("lines") - 1) - F.col("held")).alias("order"), "lines", "paragraph", "doc_id", "probability", "notice_share", "text")
+
+    def keep(kept: Column, new: Column) -> Column:
+        shares = lambda k: (k["paragraph"] < new["paragraph"] + new["lines"]) & (new["paragraph"] < k["paragraph"] + k["lines"])
+        return F.when(F.exists(kept, shares), kept).otherwise(F.concat(kept, F.array(new)))
+
+    sets = hits.groupBy("_row", "family").agg(F.array_sort(F.collect_list(hit)).alias("hits"))
+    kept = F.aggregate("hits", F.slice("hits", 1, 0), keep)
+    return sets.select("family", F.explode(kept).alias("hit")).select("family", "hit.*")
+
+
 def train_licences(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     """Returns the classifier, the family of each class, and the least probability of a known family.
 
@@ -121,22 +182,22 @@ def _classify(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
-    """One row per paragraph that carries a licence notice: `doc_id`, `paragraph` (lines from 1 on), `family`, `probability`,
-    `notice_share` (of the closest notice of that family) and `text`.
+    """One row per licence notice: `doc_id`, `paragraph` (its first line, from 1 on), `family`, `probability`, `notice_share`
+    (of the closest notice of that family) and `text`, the lines that hold it.
 
     Documents without text have no rows; repeated documents have their rows repeated.
     """
     docs = docs.select("doc_id", "text")
     model, names, threshold = train_licences(docs)
     family = F.element_at(F.array(*map(F.lit, names)), F.col("best") + 1)
-    scored = _classify(paragraphs(docs).withColumn("terms", terms(F.col("text"))), model)
+    spark = docs.sparkSession
+    runs = line_runs(docs.withColumn("_row", F.monotonically_increasing_id()), _telling_words(spark))
+    scored = _classify(runs.withColumn("terms", terms(F.col("text"))), model)
     known = scored.where((F.col("best") > 0) & (F.col("confidence") >= threshold))
-    known = known.select("doc_id", "paragraph", family.alias("family"), F.col("confidence").alias("probability"), "text", "terms")
-    return (
-        known.withColumn("notice_share", _notice_share(docs.sparkSession, F.col("family")))
-        .where(F.col("notice_share") >= LEAST_SHARE)
-        .select("doc_id", "paragraph", "family", "probability", "notice_share", "text")
-    )
+    known = known.withColumn("family", family).withColumn("notice_share", _notice_share(spark, F.col("family")))
+    hits = known.where(F.col("notice_share") >= LEAST_SHARE).withColumn("held", _notice_share(spark, F.col("family"), count=True))
+    best = _best_runs(hits.withColumn("probability", F.col("confidence")))
+    return best.select("doc_id", "paragraph", "family", "probability", "notice_share", "text")
 
 
 def licence_notices(spark: SparkSession, source: str) -> DataFrame:
