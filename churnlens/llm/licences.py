@@ -126,12 +126,13 @@ def _telling_words(spark: SparkSession) -> str:
     words = set()
     for (notice,) in _notices(spark).select(terms(F.col("notice"))).collect():
         left = notice
-        for word in sorted((t for t in notice if " " not in t), key=lambda w: (-len(w), w)):
+        for word in sorted((t for t in notice if " " not in t), key=lambda w: (w not in words, -len(w), w)):
             if len(left) < LEAST_SHARE * len(notice):
                 break
             words.add(word)
             left = [t for t in left if word not in t.split(" ")]
-    return "|".join(re.escape(w) for w in sorted(words))
+    # Most places in a text are inside a word; the look behind spares them the whole list.
+    return rf"(?<![a-z0-9])(?:{'|'.join(re.escape(w) for w in sorted(words))})"
 
 
 def _best_runs(hits: DataFrame) -> DataFrame:
