@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.vectors import matrix, usual_dimensions, whole_vectors
+from churnlens.operators.arrays import sum_arrays
 from churnlens.sources.tables import table_path
 
 #: Eigenvalues closer than this share of the largest one form a cluster.
@@ -113,30 +114,14 @@ def leading_components(a: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
 # ---------------------------------------------------------------- sums over all vectors
 
 
-def _summed(vectors: DataFrame, dimensions: int, work, kind: str) -> dict[tuple[int, int], int | float]:
-    """Adds up, over all vectors, the matrix that `work` makes of a batch; its size is fixed by the dimensions."""
+def _covariance(vectors: DataFrame, n: int, dimensions: int, centred: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Covariance, with divisor `n`, of what `centred` makes of the vectors; its mean must be 0."""
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for part in parts:
-            if part.num_rows:
-                made = work(matrix(part.column(0), dimensions))
-                total = made if total is None else total + made
-        if total is not None:
-            i, j = np.indices(total.shape)
-            yield pa.RecordBatch.from_arrays([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())], ["i", "j", "value"])
-
-    entries = vectors.select("x").mapInArrow(batches, f"i bigint, j bigint, value {kind}")
-    return {(r["i"], r["j"]): r["value"] for r in entries.groupBy("i", "j").agg(F.sum("value").alias("value")).collect()}
-
-
-def _covariance(vectors: DataFrame, n: int, size: int, dimensions: int, centred) -> np.ndarray:
-    def products(x: np.ndarray) -> np.ndarray:
-        y = centred(x)
+    def products(part: pa.RecordBatch) -> np.ndarray:
+        y = centred(matrix(part.column(0), dimensions))
         return y.T @ y
 
-    cells = _summed(vectors, dimensions, products, "double")
-    return np.array([[cells[i, j] for j in range(size)] for i in range(size)]) / n
+    return sum_arrays(vectors, products) / n
 
 
 def fit_whitening(whole: DataFrame, components: int, dimensions: int) -> tuple[Whitening | None, float]:
@@ -146,17 +131,15 @@ def fit_whitening(whole: DataFrame, components: int, dimensions: int) -> tuple[W
     """
     distinct = whole.select("x").distinct().persist()
     try:
-        sums = _summed(distinct, dimensions, lambda x: np.append(x.sum(axis=0), len(x))[None, :], "bigint")
-        if not sums:
+        sums_and_rows = sum_arrays(distinct, lambda part: np.append(matrix(part.column(0), dimensions).sum(axis=0), part.num_rows))
+        if sums_and_rows is None:
             return None, 0.0
-        *totals, n = (sums[0, j] for j in range(dimensions + 1))
-        mean = np.array(totals) / n
-        covariance = _covariance(distinct, n, dimensions, dimensions, lambda x: x - mean)
+        sums, n = sums_and_rows[:-1], int(sums_and_rows[-1])
+        covariance = _covariance(distinct, n, dimensions, lambda x: x - sums / n)
         variances, columns = leading_components(covariance, components)
         some = variances > 1e-12 * max(np.trace(covariance), 1e-300)
-        fit = Whitening(n, np.array(totals, dtype=np.int64), columns[:, some], variances[some], float(np.trace(covariance)))
-        size = len(fit.variances)
-        error = np.abs(_covariance(distinct, n, size, dimensions, fit.apply) - np.eye(size)).max() if size else 0.0
+        fit = Whitening(n, sums, columns[:, some], variances[some], float(np.trace(covariance)))
+        error = np.abs(_covariance(distinct, n, dimensions, fit.apply) - np.eye(some.sum())).max(initial=0.0)
         return fit, float(error)
     finally:
         distinct.unpersist()
