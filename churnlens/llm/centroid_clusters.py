@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.vectors import matrix, whole_vectors
+from churnlens.operators.arrays import sum_arrays
 from churnlens.sources.tables import table_path
 from churnlens.sources.workspace import cut_lineage
 
@@ -128,19 +129,13 @@ def assign_blocks(part: pa.RecordBatch, centroids: np.ndarray) -> Iterator[tuple
 def add_up(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """Per centroid, over its vectors: the sum on every axis, then their number, then the sum of squared distances."""
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def totals_of(part: pa.RecordBatch) -> np.ndarray:
         totals = np.zeros((len(centroids), centroids.shape[1] + 2), dtype=np.int64)
-        for part in parts:
-            for _, x, clusters, distances in assign_blocks(part, centroids):
-                np.add.at(totals, clusters, np.column_stack((x, np.ones_like(distances), distances)))
-        cluster, place = np.indices(totals.shape)
-        yield pa.RecordBatch.from_arrays([pa.array(c.ravel()) for c in (cluster, place, totals)], ["cluster", "place", "total"])
-
-    totals = np.zeros((len(centroids), centroids.shape[1] + 2), dtype=np.int64)
-    summed = blocks.mapInArrow(batches, "cluster bigint, place bigint, total bigint").groupBy("cluster", "place").agg(F.sum("total").alias("total"))
-    for row in summed.collect():
-        totals[row["cluster"], row["place"]] = row["total"]
-    return totals
+        for _, x, clusters, distances in assign_blocks(part, centroids):
+            np.add.at(totals, clusters, np.column_stack((x, np.ones_like(distances), distances)))
+        return totals
+
+    return sum_arrays(blocks, totals_of)
 
 
 def cluster_vectors(
