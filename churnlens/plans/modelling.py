@@ -12,12 +12,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators import model as mdl
 from churnlens.operators import preprocess as pre
 from churnlens.operators.features import feature_table_price_rows, resolve_as_of
+from churnlens.operators.forest_depths import correct_by_size
 from churnlens.operators.ingest import clean_prices
 from churnlens.operators.stats import column_skewness, correlated_pairs as pairs_above
 from churnlens.plans.featuring import build_feature_table
@@ -254,7 +256,7 @@ def cross_validate(
     data = _assembled_folds(m).persist()
     try:
         def run(fold: int):
-            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(mdl.fitting_rows(data.where(F.col("fold") != fold)))
+            model = mdl.forest(len(m.feature_names), num_trees=trees).fit(mdl.in_few_tasks(mdl.fitting_rows(data.where(F.col("fold") != fold))))
             held = data.where(F.col("fold") == fold)
             scored = mdl.churn_probability(model.transform(held))
             r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("a")).first()
@@ -267,98 +269,71 @@ def cross_validate(
     return spark.createDataFrame(results, "fold int, test_customers bigint, accuracy double")
 
 
-def _prefix_forest_accuracy(
-    data: DataFrame, n_features: int, fold: int, depth: int, leaf: int, counts: list[int], seed: int
-) -> list[tuple[int, float]]:
-    """Held-out accuracy on ``fold`` of a forest of each tree count in ``counts`` (ascending).
-
-    A forest predicts from the mean of its trees' class probabilities, so the forest of counts[i]
-    trees is the union of parts of counts[0], counts[1] - counts[0], ... trees grown with seeds
-    seed, seed + 1, ... Each part is grown once, and every count is scored from the tree-weighted
-    mean probability of its prefix of parts.
-    """
-    train = mdl.fitting_rows(data.where(F.col("fold") != fold))
-    held = data.where(F.col("fold") == fold).select(pre.KEY, "label", "features")
-    sizes = [b - a for a, b in zip([0, *counts[:-1]], counts)]
-    union = None
-    for j, size in enumerate(sizes):
-        model = mdl.forest(n_features, num_trees=size, max_depth=depth, min_leaf=leaf, seed=seed + j).fit(train)
-        part = mdl.churn_probability(model.transform(held)).select(
-            pre.KEY, "label", F.lit(j).alias("part"), (F.col("churn_probability") * size).alias("_votes")
-        )
-        union = part if union is None else union.unionByName(part)
-    per_row = union.groupBy(pre.KEY, "label").agg(
-        *[(F.sum(F.when(F.col("part") <= i, F.col("_votes"))) / t).alias(f"m{i}") for i, t in enumerate(counts)]
-    )
-    acc = per_row.agg(
-        *[F.avg(((F.col(f"m{i}") > 0.5).cast("double") == F.col("label")).cast("double")).alias(f"a{i}") for i in range(len(counts))]
-    ).first()
-    return [(t, float(acc[f"a{i}"])) for i, t in enumerate(counts)]
-
-
-def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None = None, parallelism: int = 4) -> DataFrame:
+def grid_search(spark: SparkSession, source: str, as_of: dt.date | str | None = None, parallelism: int = 8) -> DataFrame:
     """Five-fold accuracy of every tuning-grid setting; the best is refitted on all rows and saved.
 
-    Settings are mapped to what MLlib can enforce (depth at most 30, a leaf size standing in for the
-    minimum split size); settings that map to the same forest share a score. For each (depth, leaf,
-    fold) the largest forest is grown once, in parts whose running totals are the grid's tree counts,
-    and every tree count is scored from its prefix of parts instead of being grown from scratch.
+    Settings are mapped to what MLlib can enforce (depth at most 30, a leaf size standing in for the minimum split size);
+    settings that map to the same forest share a score. For each leaf size and fold one forest is grown, with the most
+    trees and the greatest depth of the grid, and every other size is scored from its nodes. These forests are stored, so
+    that a run that was stopped goes on with the next one.
     """
     m = ModelInputs(spark, source, as_of)
     grid = read_grid(spark, source).withColumn(
         "effective_min_samples_leaf", mdl.effective_min_leaf(F.col("min_samples_split"), F.col("min_samples_leaf"))
     ).withColumn("_depth", F.coalesce(F.least(F.col("max_depth"), F.lit(mdl.MAX_TREE_DEPTH)), F.lit(mdl.MAX_TREE_DEPTH)))
-    # The tuning grid is a fixed list of settings; its distinct forests reach the driver.
-    settings = sorted({(r["n_estimators"], r["_depth"], r["effective_min_samples_leaf"]) for r in grid.collect()})
-    counts = sorted({int(t) for t, _, _ in settings})
-    shapes = sorted({(d, leaf) for _, d, leaf in settings})
+    # The tuning grid is a fixed list of settings; its distinct sizes reach the driver.
+    settings = grid.select("n_estimators", "_depth", "effective_min_samples_leaf").distinct().collect()
+    tree_counts, depths, leaf_sizes = (sorted({int(r[i]) for r in settings}) for i in range(3))
     data = _assembled_folds(m).persist()
-    try:
-        jobs = [(f, d, leaf) for f in range(mdl.FOLDS) for d, leaf in shapes]
+    forests = f"{output_path(spark, source)}/models/tuning"
+
+    def run(job: tuple[int, int]) -> list[tuple[int, int, int, int, float]]:
+        leaf, fold = job
+        fingerprint = f"{m.fingerprint}:{tree_counts[-1]}:{depths[-1]}:{leaf}:{fold}"
 
-        def run(job: tuple[int, int, int]) -> list[tuple[int, int, int, int, float]]:
-            fold, d, leaf = job
-            scores = _prefix_forest_accuracy(data, len(m.feature_names), fold, d, leaf, counts, mdl.DEFAULT_SEED)
-            return [(t, int(d), int(leaf), fold, a) for t, a in scores]
+        def fit(path: str) -> None:
+            forest = mdl.forest(len(m.feature_names), num_trees=tree_counts[-1], max_depth=depths[-1], min_leaf=leaf)
+            forest.fit(mdl.in_few_tasks(mdl.fitting_rows(data.where(F.col("fold") != fold)))).write().overwrite().save(path)
 
+        model = staged_value(spark, forests, fingerprint, fit, RandomForestClassificationModel.load)
+        held = data.where(F.col("fold") == fold)
+        right, rows = correct_by_size(model, stage_path(forests, fingerprint), held, depths, tree_counts)
+        return [(t, d, leaf, fold, float(right[i, j] / rows)) for i, d in enumerate(depths) for j, t in enumerate(tree_counts)]
+
+    try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = [r for found in pool.map(run, jobs) for r in found]
-        best_setting = None
-        fold_scores = spark.createDataFrame(
-            rows, "n_estimators bigint, _depth bigint, effective_min_samples_leaf bigint, fold int, accuracy double"
-        )
-        scores = fold_scores.groupBy("n_estimators", "_depth", "effective_min_samples_leaf").agg(
-            F.avg("accuracy").alias("mean_accuracy")
-        )
-        scored_grid = grid.join(scores, ["n_estimators", "_depth", "effective_min_samples_leaf"])
-        order = Window.orderBy(F.desc("mean_accuracy"), F.asc("setting_id"))
-        ranked = scored_grid.withColumn("rank", F.row_number().over(order).cast("int")).select(
-            "setting_id",
-            "n_estimators",
-            "max_depth",
-            "min_samples_split",
-            "min_samples_leaf",
-            "effective_min_samples_leaf",
-            "_depth",
-            "mean_accuracy",
-            "rank",
-            (F.col("rank") == 1).alias("is_best"),
-        )
-        result = write_and_read(ranked, f"{output_path(spark, source)}/grid_search")
-        best_setting = result.where("is_best").first()
-        if best_setting is not None:
-            best = mdl.forest(
-                len(m.feature_names),
-                num_trees=int(best_setting["n_estimators"]),
-                max_depth=int(best_setting["_depth"]),
-                min_leaf=int(best_setting["effective_min_samples_leaf"]),
-            ).fit(mdl.fitting_rows(data))
-            best.write().overwrite().save(f"{output_path(spark, source)}/models/grid_best")
+            jobs = [(leaf, fold) for leaf in leaf_sizes for fold in range(mdl.FOLDS)]
+            scores = [score for found in pool.map(run, jobs) for score in found]
+        result = write_and_read(_ranked_settings(grid, scores), f"{output_path(spark, source)}/grid_search")
+        best = result.where("is_best").first()
+        if best is not None:
+            forest = mdl.forest(len(m.feature_names), best["n_estimators"], best["_depth"], best["effective_min_samples_leaf"])
+            forest.fit(mdl.fitting_rows(data)).write().overwrite().save(f"{output_path(spark, source)}/models/grid_best")
     finally:
         data.unpersist()
     return result.drop("_depth")
 
 
+def _ranked_settings(grid: DataFrame, scores: list[tuple[int, int, int, int, float]]) -> DataFrame:
+    """The settings with their mean accuracy over the folds, the best first; equal ones rank by their key."""
+    sizes = ["n_estimators", "_depth", "effective_min_samples_leaf"]
+    by_fold = grid.sparkSession.createDataFrame(scores, f"{sizes[0]} bigint, _depth bigint, {sizes[2]} bigint, fold int, accuracy double")
+    scored = grid.join(by_fold.groupBy(*sizes).agg(F.avg("accuracy").alias("mean_accuracy")), sizes)
+    order = Window.orderBy(F.desc("mean_accuracy"), F.asc("setting_id"))
+    return scored.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "setting_id",
+        "n_estimators",
+        "max_depth",
+        "min_samples_split",
+        "min_samples_leaf",
+        "effective_min_samples_leaf",
+        "_depth",
+        "mean_accuracy",
+        "rank",
+        (F.col("rank") == 1).alias("is_best"),
+    )
+
+
 def grain_leakage_check(spark: SparkSession, source: str, as_of: dt.date | str | None = None, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
     """Holdout accuracy when repeated price rows are split at random, against a split by customer.
 

@@ -1,6 +1,7 @@
 """Model invariants: probabilities and importances, a planted signal, save and reload."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import model as mdl
 from churnlens.operators import preprocess as pre
+from churnlens.operators.forest_depths import correct_by_size, forest_votes, leaf_votes
 
 
 def made_up_customers(spark, n=400, signal=True):
@@ -79,23 +81,37 @@ def test_codes_and_transform_learn_from_rows_outside_the_forest_s_sample(spark,
     assert model.stages[2].getOrDefault("lambdas") == pytest.approx(whole.getOrDefault("lambdas"))
 
 
-def test_prefix_forests_score_like_their_parts(spark):
-    from churnlens.plans.modelling import _prefix_forest_accuracy
-
+@pytest.mark.parametrize("leaf", [1, 4])
+def test_tops_of_deep_trees_predict_like_forests_grown_to_that_size(spark, scratch, leaf):
     features = ["signal", "noise", *pre.SKEWED_COLUMNS]
-    rows = mdl.with_label(made_up_customers(spark, n=250)).withColumn("fold", (F.conv(F.substring("id", -2, 2), 16, 10).cast("int") % 5))
-    data = mdl.assembler(features).transform(rows).select("id", "label", "features", "fold").persist()
-    got = dict(_prefix_forest_accuracy(data, len(features), 2, 4, 1, [3, 5], seed=7))
-    train, held = data.where("fold != 2"), data.where("fold = 2")
-    p3 = mdl.churn_probability(mdl.forest(len(features), num_trees=3, max_depth=4, seed=7).fit(train).transform(held))
-    p2 = mdl.churn_probability(mdl.forest(len(features), num_trees=2, max_depth=4, seed=8).fit(train).transform(held))
-    a = {r["id"]: (r["label"], r["churn_probability"]) for r in p3.collect()}
-    b = {r["id"]: r["churn_probability"] for r in p2.collect()}
-    acc3 = np.mean([float((p > 0.5) == (y == 1.0)) for y, p in a.values()])
-    acc5 = np.mean([float(((3 * p + 2 * b[k]) / 5 > 0.5) == (y == 1.0)) for k, (y, p) in a.items()])
-    assert got[3] == pytest.approx(acc3)
-    assert got[5] == pytest.approx(acc5)
-    data.unpersist()
+    rows = mdl.assembler(features).transform(mdl.with_label(made_up_customers(spark, n=300, signal=False))).select("id", "label", "features").persist()
+    train, held = rows.where("id < '00000000000000000000000000000080'"), rows.where("id >= '00000000000000000000000000000080'")
+    deep = mdl.forest(len(features), num_trees=9, max_depth=30, min_leaf=leaf, seed=7).fit(train)
+    deep.write().overwrite().save(f"{scratch}/deep")
+    assert max(t.depth for t in deep.trees) > 6
+    depths, counts = [0, 1, 3, 6, 30], [2, 9]
+    right, n = correct_by_size(deep, f"{scratch}/deep", held, depths, counts)
+    assert n == held.count() == 172
+    # With this few nodes MLlib draws the same features for a node whatever the depth limit, so the trees are the same.
+    for i, depth in enumerate(depths):
+        grown = mdl.forest(len(features), num_trees=9, max_depth=depth, min_leaf=leaf, seed=7).fit(train)
+        grown.write().overwrite().save(f"{scratch}/{depth}")
+        tops = forest_votes(spark.read.parquet(f"{scratch}/deep/data"), [depth])
+        plain = forest_votes(spark.read.parquet(f"{scratch}/{depth}/data"), [30])
+        assert [sorted(set(t[0])) for t in tops] == [sorted(set(t[0])) for t in plain]
+        scored = mdl.churn_probability(grown.transform(held))
+        assert right[i, 1] == scored.where(F.col("predicted") == F.col("label")).count()
+    rows.unpersist()
+
+
+def test_votes_of_a_hand_made_tree():
+    # Node 0 splits into leaf 1 and node 2; that one into leaves 3 and 4, which predict different classes.
+    nodes = pd.DataFrame({
+        "id": [0, 1, 2, 3, 4], "leftChild": [1, -1, 3, -1, -1], "rightChild": [2, -1, 4, -1, -1], "prediction": [0.0, 0.0, 0.0, 0.0, 1.0],
+        "impurityStats": [[8.0, 2.0], [3.0, 0.0], [5.0, 2.0], [5.0, 0.0], [0.0, 2.0]],
+    })
+    # At depth 1 both leaves predict class 0 and are joined.
+    assert leaf_votes(nodes, [0, 1, 2]).tolist() == [[0.2, 0.2, 0.2], [0.2, 0.2, 0.2], [0.0, 0.0, 1.0]]
 
 
 class CountingForest:
