@@ -6,6 +6,10 @@ serves every column and the number of jobs does not grow with the number of colu
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.numeric import bias_adjusted_skewness, pearson_from_moments
+from churnlens.operators.arrays import sum_arrays
 from churnlens.operators.ranking import running_start
 from churnlens.sources.workspace import cut_lineage
 
@@ -104,52 +109,68 @@ def column_skewness(customers: DataFrame) -> DataFrame:
     return agg.select("column", "n", bias_adjusted_skewness(F.col("_g1"), F.col("n"), F.col("_const")).alias("skewness"))
 
 
+def _co_moments(values: DataFrame) -> np.ndarray:
+    """Sums over the rows for every ordered pair (i, j) of columns, as five square matrices.
+
+    Rows count where both columns are present: how many there are, the sums of x_i, of x_i squared and of x_i x_j, and how
+    many x_i are not finite. x is the distance from the column's mean, or from its only value, which keeps the sums exact enough.
+    """
+    cols = values.columns
+    ends = values.agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.avg, F.min, F.max) for c in cols]).first()
+    means = [ends[f"min_{c}"] if ends[f"min_{c}"] == ends[f"max_{c}"] else ends[f"avg_{c}"] for c in cols]
+    shift = np.array([m if m is not None and math.isfinite(m) else 0.0 for m in means])
+
+    def sums(part: pa.RecordBatch) -> np.ndarray:
+        present = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in part.columns]).astype(float)
+        x = np.where(present > 0, np.column_stack([c.to_numpy(zero_copy_only=False) for c in part.columns]) - shift, 0.0)
+        wild = ~np.isfinite(x)
+        x[wild] = 0.0
+        return np.array([present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x, wild.T.astype(float) @ present])
+
+    total = sum_arrays(values, sums)
+    return np.zeros((5, len(cols), len(cols))) if total is None else total
+
+
+def _pearson_of_pairs(values: DataFrame, pairs: list[tuple[int, int]]) -> dict[tuple[int, int], float | None]:
+    """Pearson r of single pairs of columns, by running moments: exact where one column hardly varies on the common rows."""
+    sides = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(values.columns[i]).alias("x"), F.col(values.columns[j]).alias("y")) for i, j in pairs]
+    rows = values.select(F.explode(F.array(*sides)).alias("p")).select("p.*").where("x IS NOT NULL AND y IS NOT NULL")
+    moments = [F.regr_sxy("y", "x"), F.regr_sxx("y", "x"), F.regr_syy("y", "x"), F.count("*")]
+    return {(r["i"], r["j"]): r["r"] for r in rows.groupBy("i", "j").agg(pearson_from_moments(*moments).alias("r")).collect()}
+
+
+# Below this share of the squares about the mean, a pair's own variance has lost too many digits.
+_LOST_DIGITS = 1e-8
+
+
 def pairwise_pearson(df: DataFrame, cols: list[str], both_orders: bool = True) -> DataFrame:
     """Pearson r of every pair of columns over the rows where both are present.
 
-    Each row is expanded into its column pairs and the co-moments are summed per pair. The
-    aggregate is partial, so the shuffle carries one row per pair and map task. Returns
-    (col_a, col_b, pos_a, pos_b, n, r) with pos the 0-based column position; the diagonal is included.
+    Tasks multiply whole blocks of rows, so the work per row is one matrix product and each task sends a few small matrices.
+    Pairs on whose common rows a column hardly varies are computed again one by one. Returns (col_a, col_b, pos_a, pos_b, n,
+    r) with pos the 0-based column position; the diagonal is included. r is NULL below two rows and for a constant side.
     """
-    p = len(cols)
-    values = F.array(*[F.col(c).cast("double") for c in cols])
-    names = F.array(*[F.lit(c) for c in cols])
-    pairs = (
-        df.select(values.alias("_v"))
-        .select("_v", F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias("i"))
-        .select("_v", "i", F.explode(F.sequence(F.col("i"), F.lit(p - 1))).alias("j"))
-        .select("i", "j", F.col("_v")[F.col("i")].alias("x"), F.col("_v")[F.col("j")].alias("y"))
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    )
-    moments = pairs.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    # Pairs with no complete row still get a row, with n = 0 and r NULL.
-    spark = df.sparkSession
-    grid = spark.range(p).select(F.col("id").cast("int").alias("i")).select(
-        "i", F.explode(F.sequence(F.col("i"), F.lit(p - 1))).alias("j")
-    )
-    full = grid.join(moments, ["i", "j"], "left").select(
-        "i",
-        "j",
-        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-        pearson_from_moments(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n")).alias("r"),
-    )
-    if both_orders:
-        full = full.unionByName(
-            full.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "r")
-        )
-    return full.select(
-        names[F.col("i")].alias("col_a"),
-        names[F.col("j")].alias("col_b"),
-        F.col("i").alias("pos_a"),
-        F.col("j").alias("pos_b"),
-        F.col("n").cast("long").alias("n"),
-        F.col("r"),
-    )
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    n, x, xx, xy, wild = _co_moments(values)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        own = xx - x * x / n  # squares of i about its mean on the rows shared with j
+        r = (xy - x * x.T / n) / np.sqrt(own * own.T)
+    constant = (xx == 0) | (xx.T == 0)
+    doubtful = (n >= 2) & ~constant & ((own <= _LOST_DIGITS * xx) | (own <= _LOST_DIGITS * xx).T) & (wild + wild.T == 0)
+    again = [(int(i), int(j)) for i, j in np.argwhere(doubtful) if i <= j]
+    exact = _pearson_of_pairs(values, again) if again else {}
+    rows = []
+    for i in range(len(cols)):
+        for j in range(0 if both_orders else i, len(cols)):
+            if wild[i, j] + wild[j, i]:
+                value = math.nan
+            elif doubtful[i, j]:
+                value = exact[min(i, j), max(i, j)]
+            else:
+                value = None if n[i, j] < 2 or constant[i, j] else 1.0 if i == j else float(r[i, j])
+            rows.append((cols[i], cols[j], i, j, int(n[i, j]), value))
+    # One row per pair of columns.
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, pos_a int, pos_b int, n bigint, r double")
 
 
 def correlation_matrix(df: DataFrame) -> DataFrame:
