@@ -1,8 +1,7 @@
 """Model-input preparation: category codes, the Yeo-Johnson power transform, the model table.
 
-The Yeo-Johnson lambda is fitted by maximum likelihood as a Spark job: the columns are unpivoted,
-each value is expanded over a small grid of candidate lambdas, and one aggregate per round gives the
-log-likelihood of every (column, lambda). The grid then narrows around each column's best value.
+The Yeo-Johnson lambda is fitted by maximum likelihood as Spark jobs: equal values are counted once, one aggregate
+gives the log-likelihood of a few lambdas of every column, and parabolas through the best ones lead to the maximum.
 """
 
 from __future__ import annotations
@@ -95,83 +94,92 @@ def yeo_johnson_numpy(x: np.ndarray, lam: float) -> np.ndarray:
     return out
 
 
-def _log_likelihoods(long: DataFrame, grids: dict[str, list[float]]) -> dict[str, list[tuple[float, float, int]]]:
-    """Log-likelihood of every candidate lambda of every column, in one aggregate.
+def _log_likelihoods(counts: DataFrame, columns: dict[str, tuple[int, float, float]], tried: dict[str, list[float]]) -> dict[str, list[float]]:
+    """Log-likelihood of a few lambdas per column (as many for each), in one aggregate over (column, x, n).
 
-    The result holds (column, lambda) pairs only: its size is fixed by the grids, not the data.
+    ``columns`` holds the number of rows, the sum of sign(x) log(1 + |x|) and a typical value per column. Squares are taken
+    about the typical value's transform. The result has one row per column.
     """
-    grid_map = F.create_map(*[x for c, g in grids.items() for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in g]))])
-    expanded = long.select("column", "x", F.explode(F.element_at(grid_map, F.col("column"))).alias("lam"))
-    agg = expanded.groupBy("column", "lam").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.var_pop(yeo_johnson(F.col("x"), F.col("lam"))).alias("v"),
-        F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"),
-    )
-    out: dict[str, list[tuple[float, float, int]]] = {c: [] for c in grids}
-    for r in agg.collect():
-        n, v, s = r["n"], r["v"], r["s"]
-        ll = float("nan")
-        if v is not None and v > 0 and math.isfinite(v):
-            ll = -(n / 2.0) * math.log(v) + (r["lam"] - 1.0) * s
-        out[r["column"]].append((r["lam"], ll, n))
-    return out
-
 
-# A lambda beyond this is no useful transform: the search ends with an error.
+    def by_column(numbers: dict[str, float]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(v) for pair in numbers.items() for v in pair]), F.col("column"))
+
+    sums = []
+    for k in range(len(next(iter(tried.values())))):
+        lam = {c: float(values[k]) for c, values in tried.items()}
+        with np.errstate(over="ignore"):
+            middle = {c: float(yeo_johnson_numpy([columns[c][2]], lam[c])[0]) for c in tried}
+        away = yeo_johnson(F.col("x"), by_column(lam)) - by_column(middle)
+        sums += [F.sum(F.col("n") * away).alias(f"a{k}"), F.sum(F.col("n") * away * away).alias(f"b{k}")]
+    found = {}
+    for r in counts.where(F.col("column").isin(*tried)).groupBy("column").agg(*sums).collect():
+        rows, signed, _ = columns[r["column"]]
+        found[r["column"]] = []
+        for k, lam in enumerate(tried[r["column"]]):
+            variance = r[f"b{k}"] / rows - (r[f"a{k}"] / rows) ** 2
+            fine = math.isfinite(variance) and variance > 0
+            found[r["column"]].append((lam - 1.0) * signed - rows / 2.0 * math.log(variance) if fine else -math.inf)
+    return found
+
+
+# Where the search for lambda starts, and how far it goes: a larger one is no useful transform.
+FIRST_LAMBDAS = [-4.0, -2.0, 0.0, 2.0, 4.0, 6.0]
 MOST_LAMBDA = 1e6
 
 
-def fit_yeo_johnson(
-    df: DataFrame,
-    cols: list[str],
-    start: float = -4.0,
-    stop: float = 6.0,
-    points: int = 41,
-    refine_points: int = 21,
-    tolerance: float = 1e-7,
-) -> dict[str, tuple[float, float, int]]:
+def _next_lambdas(known: dict[float, float], tolerance: float) -> tuple[float, list[float]]:
+    """The best lambda so far and three to try next, none when it is within ``tolerance`` of the maximum.
+
+    The best of the known ones and its neighbours bracket the maximum. The top of the parabola through them is the next guess,
+    tried with a point on either side. When the best one is the outermost, the search goes on beyond it in doubling steps.
+    """
+    order = sorted(known)
+    best = max(order, key=lambda v: (known[v], -abs(v - 1.0)))
+    at = order.index(best)
+    if at in (0, len(order) - 1):
+        step = order[1] - order[0] if at == 0 else order[-1] - order[-2]
+        return best, [best + (-step if at == 0 else step) * k for k in (1, 2, 4)]
+    low, high = order[at - 1], order[at + 1]
+    a, b = (known[best] - known[low]) * (high - best), (known[best] - known[high]) * (best - low)
+    if math.isinf(a) or math.isinf(b) or a + b <= 0:
+        # No parabola: look halfway to either side.
+        return best, [] if high - low < tolerance else [(low + best) / 2, (3 * best + high) / 4, (best + high) / 2]
+    top = best + (a * (high - best) - b * (best - low)) / (2 * (a + b))
+    if abs(top - best) < tolerance:
+        return best, []
+    # Points closer than this differ by little more than rounding.
+    side = min(max(abs(top - best), 1e-4 * max(1.0, abs(top))), (high - low) / 4)
+    return best, [top - side, top, top + side]
+
+
+def fit_yeo_johnson(df: DataFrame, cols: list[str], tolerance: float = 1e-7) -> dict[str, tuple[float, float, int]]:
     """Maximum-likelihood lambda per column: {column: (lambda, log_likelihood, n)}.
 
-    A coarse grid is refined around each column's best candidate until the step is below
-    ``tolerance``. A best candidate on the grid edge moves the grid outwards instead, so optima far
-    from zero are still found, in steps that double. A constant column (zero variance for every lambda) gets lambda 1.
+    Equal values are counted once, then each pass over the counts tries three lambdas per column (see ``_next_lambdas``).
+    A constant column gets lambda 1 and no likelihood, a column without values too.
     """
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "x").where(F.col("x").isNotNull())
-    long = long.persist()
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "x").where("x IS NOT NULL")
+    counts = long.groupBy("column", "x").agg(F.count("*").alias("n")).persist()
     try:
-        grids = {c: list(np.linspace(start, stop, points)) for c in cols}
-        steps = {c: (stop - start) / (points - 1) for c in cols}
-        best: dict[str, tuple[float, float, int]] = {}
-        active = set(cols)
-        while active:
-            results = _log_likelihoods(long, {c: grids[c] for c in active})
-            for c in list(active):
-                cand = [(lam, ll, n) for lam, ll, n in results[c] if math.isfinite(ll)]
-                n_rows = max((n for _, _, n in results[c]), default=0)
-                if not cand:
-                    best[c] = (1.0, float("nan"), n_rows)
-                    active.discard(c)
-                    continue
-                lam, ll, n = max(cand, key=lambda t: (t[1], -abs(t[0] - 1.0)))
-                best[c] = (lam, ll, n)
-                lo, hi = min(grids[c]), max(grids[c])
-                step = steps[c]
-                if lam in (lo, hi) and len(grids[c]) > 1:
-                    # Optimum at the edge: look twice as far beyond it.
-                    if abs(lam) > MOST_LAMBDA:
-                        raise ValueError(f"no Yeo-Johnson lambda up to {MOST_LAMBDA:g} maximises the likelihood of {c}")
-                    far = lam + 2.0 * (hi - lo) * (1 if lam == hi else -1)
-                    grids[c] = sorted(np.linspace(lam - (far - lam) / (points - 1), far, points).tolist())
-                    steps[c] = abs(far - lam) / (points - 1)
-                    continue
-                if step < tolerance:
-                    active.discard(c)
-                    continue
-                grids[c] = list(np.linspace(lam - step, lam + step, refine_points))
-                steps[c] = 2.0 * step / (refine_points - 1)
-        return best
+        signed = F.sum(F.col("n") * F.signum("x") * F.log1p(F.abs("x")))
+        ends = counts.groupBy("column").agg(F.sum("n").alias("n"), signed.alias("s"), (F.min("x") == F.max("x")).alias("constant")).collect()
+        fitted = {c: (1.0, math.nan, 0) for c in cols} | {r["column"]: (1.0, math.nan, r["n"]) for r in ends}
+        middle = {r["column"]: r["s"] / r["n"] for r in ends}
+        columns = {r["column"]: (r["n"], r["s"], math.copysign(math.expm1(abs(middle[r["column"]])), middle[r["column"]])) for r in ends}
+        known: dict[str, dict[float, float]] = {r["column"]: {} for r in ends if not r["constant"]}
+        tried = {c: FIRST_LAMBDAS for c in known}
+        while tried:
+            for c, likelihoods in _log_likelihoods(counts, columns, tried).items():
+                known[c].update(zip(tried[c], likelihoods))
+            steps = {c: _next_lambdas(known[c], tolerance) for c in tried}
+            for c, (best, following) in steps.items():
+                if following and abs(best) > MOST_LAMBDA:
+                    raise ValueError(f"no Yeo-Johnson lambda up to {MOST_LAMBDA:g} maximises the likelihood of {c}")
+                fitted[c] = (best, known[c][best], columns[c][0])
+            tried = {c: following for c, (_, following) in steps.items() if following}
+        return fitted
     finally:
-        long.unpersist()
+        counts.unpersist()
 
 
 class _YeoJohnsonParams(HasInputCols):

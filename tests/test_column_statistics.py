@@ -52,3 +52,47 @@ def test_pairwise_pearson_equals_numpy(spark):
 def test_pearson_without_rows(spark):
     got = stats.pairwise_pearson(spark.createDataFrame([], "a double, b int"), ["a", "b"]).collect()
     assert [(r["n"], r["r"]) for r in got] == [(0, None)] * 4
+
+
+def golden_lambda(x, low=-60.0, high=60.0):
+    """Maximum-likelihood lambda by plain golden-section search."""
+
+    def score(lam):
+        v = pre.yeo_johnson_numpy(x, lam)
+        return -len(x) / 2 * math.log(np.var(v)) + (lam - 1) * np.sum(np.sign(x) * np.log1p(np.abs(x)))
+
+    ratio = (math.sqrt(5) - 1) / 2
+    while high - low > 1e-9:
+        a, b = high - ratio * (high - low), low + ratio * (high - low)
+        low, high = (low, b) if score(a) > score(b) else (a, high)
+    return (low + high) / 2, score((low + high) / 2)
+
+
+def test_yeo_johnson_finds_the_maximum_with_few_trials(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    table = {
+        "lognormal": rng.lognormal(6, 2, 500),
+        "with_zeros": np.where(rng.random(500) < 0.7, 0.0, rng.lognormal(5, 1, 500).round()),
+        "signed": rng.normal(1, 30, 500) ** 3,
+        "narrow": 0.1 + 0.001 * rng.random(500),
+        "left_tail": -rng.lognormal(1, 1, 500),
+        "constant": np.full(500, 3.0),
+    }
+    trials = []
+    plain = pre._log_likelihoods
+    monkeypatch.setattr(pre, "_log_likelihoods", lambda counts, columns, tried: trials.append(sum(map(len, tried.values()))) or plain(counts, columns, tried))
+    df = spark.createDataFrame([tuple(map(float, row)) for row in zip(*table.values())], ", ".join(f"{c} double" for c in table))
+    got = pre.fit_yeo_johnson(df.withColumn("empty", F.lit(None).cast("double")), [*table, "empty"])
+    for c, x in table.items():
+        lam, likelihood, n = got[c]
+        assert n == 500
+        if c == "constant":
+            assert lam == 1.0 and math.isnan(likelihood)
+            continue
+        expected, best = golden_lambda(x, *((-3000, 3000) if c == "narrow" else (-8, 8)))
+        # So close together, values fix lambda to four digits only.
+        assert lam == pytest.approx(expected, abs=2e-6, rel=1e-4 if c == "narrow" else 0), c
+        assert likelihood >= best - 1e-6
+    assert got["empty"][0] == 1.0 and got["empty"][2] == 0
+    # Five columns with a maximum to find; a grid that narrows in steps needs some two hundred trials for each.
+    assert sum(trials) < 5 * 45 and len(trials) < 16, trials
