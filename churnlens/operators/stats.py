@@ -7,12 +7,13 @@ serves every column and the number of jobs does not grow with the number of colu
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,32 +41,94 @@ def to_long(df: DataFrame, cols: list[str], value_type: str = "double", ids: lis
     )
 
 
+#: Values that are sorted to find one quantile; steps of the sketch that narrows the search down to them.
+MOST_SORTED, SKETCH_STEPS = 20_000, 128
+
+
+@dataclass
+class _Search:
+    """A quantile's order statistics number ``first`` and ``last`` (from 0) lie between ``low`` and ``high``."""
+
+    group: tuple
+    name: str
+    first: int
+    last: int
+    fraction: float
+    low: float
+    high: float
+    inside: int
+
+
+def _group_schema(values: DataFrame, group_cols: list[str]) -> str:
+    return ", ".join(f"{c} {values.schema[c].dataType.simpleString()}" for c in group_cols)
+
+
+def _narrow(values: DataFrame, group_cols: list[str], searches: list[_Search]) -> None:
+    """One pass that brings ``low`` and ``high`` of every search closer together.
+
+    Counts how many values lie below and inside each interval, and sketches those inside. The sketch's rank error is a small
+    part of one of its steps, so a step to spare on either side keeps the order statistics between the new ends.
+    """
+    steps = [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)]
+    inside = F.when(F.col("value") >= F.col("_low"), F.col("value"))
+    found = _with_searches(values, group_cols, searches).groupBy("_number").agg(
+        F.count("*").alias("n"), F.count(inside).alias("inside"), F.percentile_approx(inside, steps, 100 * SKETCH_STEPS).alias("ends")
+    )
+    for r in found.collect():
+        search, below = searches[r["_number"]], r["n"] - r["inside"]
+        start = (search.first - below) * SKETCH_STEPS // r["inside"] - 1
+        stop = -(-(search.last + 1 - below) * SKETCH_STEPS // r["inside"]) + 1
+        if start > 0:
+            search.low = r["ends"][start]
+        if stop < SKETCH_STEPS:
+            search.high = r["ends"][stop]
+        # Ties may keep all values inside; they are one row each when it comes to sorting.
+        search.inside = r["inside"] * (min(stop, SKETCH_STEPS) - max(start, 0)) // SKETCH_STEPS
+
+
+def _with_searches(values: DataFrame, group_cols: list[str], searches: list[_Search]) -> DataFrame:
+    """Each value with every search of its group that it does not exceed; a handful of searches per column is broadcast."""
+    rows = [(*s.group, i, s.low, s.high) for i, s in enumerate(searches)]
+    table = values.sparkSession.createDataFrame(rows, f"{_group_schema(values, group_cols)}, _number int, _low double, _high double")
+    return values.join(F.broadcast(table), group_cols).where(F.col("value") <= F.col("_high"))
+
+
 def exact_quantiles(long: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
     """Quantiles by linear interpolation between order statistics at zero-based position q(n - 1).
 
-    Values are first reduced to (group, value, count), then positioned with a range-partitioned
-    running count, so no group is sorted in one task. NULL values are skipped.
+    Distributed selection: passes over the values narrow an interval around each quantile, about fiftyfold each, and only the
+    values left inside are counted by value and sorted. NULL values are skipped; a group without others has no row.
     """
-    counts = long.where(F.col("value").isNotNull()).groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_start(counts, group_cols, ["value"], weight=F.col("_c"), out_col="_s")
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
-    # One row per group; the number of groups is the number of columns profiled.
-    ranked = ranked.join(F.broadcast(sizes), group_cols, "inner")
-    aggs = []
-    for name, p in probs.items():
-        pos = F.lit(p) * (F.col("_n") - 1)
-        for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            hit = (F.col("_s") <= k) & (k < F.col("_s") + F.col("_c"))
-            aggs.append(F.max(F.when(hit, F.col("value"))).alias(f"_{name}_{side}"))
-        aggs.append(F.first(pos - F.floor(pos)).alias(f"_{name}_frac"))
-    picked = ranked.groupBy(*group_cols).agg(*aggs)
-    return picked.select(
-        *group_cols,
-        *[
-            (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_frac")).alias(n)
-            for n in probs
-        ],
+    values = long.select(*group_cols, F.col("value").cast("double").alias("value")).where("value IS NOT NULL")
+    searches = []
+    # One row per group, that is per column profiled.
+    for r in values.groupBy(*group_cols).agg(F.count("*").alias("_n"), F.min("value").alias("_min"), F.max("value").alias("_max")).collect():
+        for name, p in probs.items():
+            place = p * (r["_n"] - 1)
+            first = math.floor(place)
+            searches.append(_Search(tuple(r[c] for c in group_cols), name, first, math.ceil(place), place - first, r["_min"], r["_max"], r["_n"]))
+    open_searches = [s for s in searches if s.inside > MOST_SORTED]
+    while open_searches:
+        before = {id(s): s.inside for s in open_searches}
+        _narrow(values, group_cols, open_searches)
+        open_searches = [s for s in open_searches if MOST_SORTED < s.inside < before[id(s)]]
+
+    # Values below an interval only count; they share the NULL key, which sorts first.
+    key = F.when(F.col("value") >= F.col("_low"), F.col("value")).alias("value")
+    counts = _with_searches(values, group_cols, searches).groupBy("_number", key).agg(F.count("*").alias("_c"))
+    end = F.sum("_c").over(Window.partitionBy("_number").orderBy(F.asc_nulls_first("value")))
+    places = values.sparkSession.createDataFrame(
+        [(*s.group, i, s.name, s.first, s.last, s.fraction) for i, s in enumerate(searches)],
+        f"{_group_schema(values, group_cols)}, _number int, _name string, _first bigint, _last bigint, _fraction double",
     )
+    placed = counts.withColumn("_end", end).join(F.broadcast(places), "_number")
+
+    def at(place: str) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") <= F.col(place)) & (F.col(place) < F.col("_end")), F.col("value")))
+
+    low, high = at("_first"), at("_last")
+    quantile = placed.groupBy(*group_cols, "_name").agg((low + (high - low) * F.max("_fraction")).alias("_q"))
+    return quantile.groupBy(*group_cols).agg(*[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in probs])
 
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

@@ -96,3 +96,27 @@ def test_yeo_johnson_finds_the_maximum_with_few_trials(spark, monkeypatch):
     assert got["empty"][0] == 1.0 and got["empty"][2] == 0
     # Five columns with a maximum to find; a grid that narrows in steps needs some two hundred trials for each.
     assert sum(trials) < 5 * 45 and len(trials) < 16, trials
+
+
+@pytest.mark.parametrize("most", [10, 300, 10**6])
+def test_quantiles_by_selection_equal_sorting(spark, monkeypatch, most):
+    monkeypatch.setattr(stats, "MOST_SORTED", most)
+    rng = random.Random(6)
+    groups = {
+        "spread": [rng.gauss(0, 1e6) for _ in range(3000)],
+        "mostly one": [0.0 if rng.random() < 0.9 else rng.random() - 0.5 for _ in range(3000)],
+        "one value": [4.0] * 500,
+        "single": [1.5],
+        "pair": [1.0, 2.0],
+        "heavy tail": [math.exp(rng.gauss(0, 9)) for _ in range(2000)],
+        "repeats": [float(rng.randint(1, 5)) for _ in range(2000)],
+    }
+    rows = [("t", g, v) for g, values in groups.items() for v in values] + [("t", "none", None), ("t", "pair", None)]
+    rng.shuffle(rows)
+    probs = {"lowest": 0.0, "p05": 0.05, "p50": 0.5, "p75": 0.75, "p99": 0.99, "highest": 1.0}
+    df = spark.createDataFrame(rows, "table_name string, column string, value double").repartition(7)
+    got = {r["column"]: r for r in stats.exact_quantiles(df, ["table_name", "column"], probs).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-12), (g, name)
