@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import preprocess as pre
+from churnlens.operators import profile as prof
 from churnlens.operators import stats
 
 
@@ -120,3 +121,15 @@ def test_quantiles_by_selection_equal_sorting(spark, monkeypatch, most):
     for g, values in groups.items():
         for name, p in probs.items():
             assert got[g][name] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-12), (g, name)
+
+
+@pytest.mark.parametrize("marks", [1, 3, 2**20])
+def test_repeated_rows_are_exact_whatever_shares_a_mark(spark, marks):
+    nan = float("nan")
+    rows = [("a", 1, 0.0), ("a", 1, -0.0), (None, 1, nan), (None, 1, nan), (None, 1, nan), ("a", None, None), (None, None, None), (None, None, None)]
+    rows += [(f"single {i}", i, float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "a string, b int, `c.d` double").withColumnRenamed("c.d", "c")
+    got = sorted((str(r["a"]), r["b"] or 0, r["occurrences"]) for r in prof.profile_duplicates(df, marks).collect())
+    assert got == [("None", 0, 2), ("None", 1, 3), ("a", 1, 2)]
+    whole = prof.profile_overview({"t": df, "none": df.limit(0)}).collect()
+    assert [(r["rows"], r["missing_cells"], r["duplicate_rows"]) for r in whole] == [(208, 11, 4), (0, 0, 0)]
