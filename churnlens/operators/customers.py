@@ -27,6 +27,14 @@ def _rates(df: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumn("churn_rate", F.col("churned") / F.col("customers"))
 
 
+def first_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows in the order of these columns, then of all others, with their ``position`` from 1."""
+    keys = order + [c for c in df.columns if c not in order]
+    # Each task keeps n rows; the window numbers these few.
+    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*keys))
+    return df.orderBy(*keys).limit(n).select(position.cast("int").alias("position"), "*")
+
+
 def label_distribution(client: DataFrame, label: str = "churn") -> DataFrame:
     """Customers and percentage per label value, NULL included as its own row."""
     counts = distinct_customers(client).groupBy(label).agg(F.count(F.lit(1)).alias("customers"))

@@ -2,8 +2,7 @@
 
 Both read one customer per id and only a handful of numbers reach the driver: the value ranges
 that fix the bin edges and the grid, which are one aggregate row. Per-class bandwidths join back on
-the label. The density expands each customer into one kernel term per grid point inside the scan
-stage, and the partial aggregate combines the terms before the shuffle, so only
+the label. The density expands each distinct value into one kernel term per grid point, and the partial aggregate combines the terms before the shuffle, so only
 partitions x classes x points partial sums cross the network.
 """
 
@@ -63,6 +62,7 @@ def density_by_label(client: DataFrame, column: str = "cons_12m", points: int =
         distinct_customers(client)
         .where(F.col("churn").isNotNull() & F.col(column).isNotNull())
         .select(F.col("churn").cast("int").alias("churn"), F.col(column).cast("double").alias("_v"))
+        .where(F.abs("_v") < float("inf"))
     )
     classes = rows.groupBy("churn").agg(
         (F.stddev_samp("_v") * F.pow(F.count(F.lit(1)).cast("double"), F.lit(-0.2))).alias("_h")
@@ -76,12 +76,13 @@ def density_by_label(client: DataFrame, column: str = "cons_12m", points: int =
         step = (hi - lo) / (points - 1) if points > 1 else 0.0
         grid_x = F.when(point == points, F.lit(hi)).otherwise(F.lit(lo) + (point - 1).cast("double") * F.lit(step))
     h = F.col("_h")
-    kernel = F.when(h > 0, F.exp(F.lit(-0.5) * F.pow((F.col("x") - F.col("_v")) / h, 2)))
+    kernel = F.when(h > 0, F.col("_n") * F.exp(F.lit(-0.5) * F.pow((F.col("x") - F.col("_v")) / h, 2)))
     # The class bandwidths are one row per label value; the join is left to the planner, which
     # broadcasts it by its measured size.
     terms = (
-        rows.join(classes, "churn")
-        .select("churn", "_v", "_h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+        rows.groupBy("churn", "_v").agg(F.count("*").alias("_n"))
+        .join(classes, "churn")
+        .select("churn", "_v", "_n", "_h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
         .withColumn("x", grid_x)
     )
     sums = terms.groupBy("churn", "_h", "point").agg(F.sum(kernel).alias("_k"))
@@ -94,6 +95,12 @@ def density_by_label(client: DataFrame, column: str = "cons_12m", points: int =
     )
 
 
+def joint_densities(client: DataFrame, axes: tuple[str, str] = ("cons_12m", "forecast_cons_12m"), points: int = GRID_POINTS) -> DataFrame:
+    """``density_by_label`` along both axes of the consumption plot; a density below 1e-300 counts as 0."""
+    sides = [density_by_label(client, axis, points).select(F.lit(axis).alias("axis"), "churn", "point", "x", "density") for axis in axes]
+    return sides[0].unionByName(sides[1]).withColumn("density", F.when(F.col("density") < 1e-300, 0.0).otherwise(F.col("density")))
+
+
 # Reference SQL (DuckDB, over the raw table as a view named client_data) for the queries above.
 def _bin_sql(v: str, lo: str, hi: str, bins: int) -> str:
     return (
@@ -127,3 +134,8 @@ GROUP BY s.churn, grid.point, grid.x, s.h
 """
 
 FORECAST_DENSITY_BY_LABEL_SQL = DENSITY_BY_LABEL_SQL.replace("cons_12m", "forecast_cons_12m")
+
+CONSUMPTION_JOINT_PLOT_SQL = " UNION ALL ".join(
+    f"SELECT '{axis}' AS axis, churn, point, x, CASE WHEN density < 1e-300 THEN 0 ELSE density END AS density FROM ({sql}) {axis}"
+    for axis, sql in [("cons_12m", DENSITY_BY_LABEL_SQL), ("forecast_cons_12m", FORECAST_DENSITY_BY_LABEL_SQL)]
+)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import customers as ops
 from churnlens.operators import distributions as dist
-from churnlens.sources.tables import read_client
+from churnlens.sources.tables import read_client, read_price
+from churnlens.sources.workspace import output_path, write_and_read, write_table
 
 
 def label_distribution(spark: SparkSession, source: str) -> DataFrame:
@@ -63,3 +64,23 @@ def density_by_label(spark: SparkSession, source: str) -> DataFrame:
 def forecast_density_by_label(spark: SparkSession, source: str) -> DataFrame:
     """The same density for the consumption forecast of the next 12 months."""
     return dist.density_by_label(read_client(spark, source), "forecast_cons_12m")
+
+
+def consumption_joint_plot(spark: SparkSession, source: str) -> DataFrame:
+    """Data behind the joint plot of actual and forecast consumption: the density along both axes, with the bin counts of
+    ``scatter_by_label`` written beside it."""
+    out = f"{output_path(spark, source)}/consumption_joint_plot"
+    write_table(scatter_by_label(spark, source), f"{out}_bins")
+    return write_and_read(dist.joint_densities(read_client(spark, source)), out)
+
+
+def head_rows(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
+    """The first ``n`` customer rows by id, as stored, whatever the order of rows and files; writes the same preview of the
+    price rows, by id and date."""
+    write_table(ops.first_rows(read_price(spark, source), ["id", "price_date"], n), f"{output_path(spark, source)}/price_preview")
+    return ops.first_rows(read_client(spark, source), ["id"], n)
+
+
+HEAD_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY id COLLATE "C")::INTEGER AS position, * FROM (SELECT * FROM client_data ORDER BY id COLLATE "C" LIMIT 5) c
+"""

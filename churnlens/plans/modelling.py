@@ -207,6 +207,48 @@ def feature_importance(spark: SparkSession, source: str, as_of: dt.date | str |
     return ChurnModel(spark, source, as_of).importances()
 
 
+def churn_lift_table(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Leavers reached by contacting the test customers in ten groups, those with the highest predicted churn first."""
+    return mdl.churn_lift(ChurnModel(spark, source, as_of).predictions.where(F.col("split") == "test"))
+
+
+def is_price_feature(name: str) -> bool:
+    return "price" in name or name.startswith("offpeak_diff")
+
+
+def price_driver_ablation(spark: SparkSession, source: str, as_of: dt.date | str | None = None, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
+    """Does price drive churn? Holdout quality of the churn forest with all features, without prices, and on prices only.
+
+    If prices carried the signal, leaving them out would cost accuracy and AUC, and prices alone would nearly keep them.
+    """
+    whole = ChurnModel(spark, source, as_of, trees=trees)
+    names = whole.inputs.feature_names
+    train, test = (whole.rows.where(F.col("split") == side).persist() for side in ("train", "test"))
+    majority = mdl.majority_label(train)
+
+    def quality(feature_set: str, features: list[str]) -> tuple:
+        if features == names:
+            scored = whole.predictions.where(F.col("split") == "test").withColumn("predicted", F.col("prediction"))
+        else:
+            model = mdl.fit_churn_pipeline(train, features, num_trees=trees, seed=whole.seed)
+            scored = mdl.churn_probability(model.transform(test)).select(pre.LABEL, "predicted", F.col("churn_probability").alias("probability"))
+        same = F.avg((F.col(pre.LABEL) == F.lit(majority)).cast("double"))
+        r = scored.agg(F.count("*").alias("n"), same.alias("majority"), mdl.accuracy(scored).alias("accuracy")).first()
+        return feature_set, len(features), r["n"], r["majority"], r["accuracy"], mdl.area_under_curve(scored)
+
+    sets = {
+        "all": names,
+        "without_price": [c for c in names if not is_price_feature(c)],
+        "price_only": [c for c in names if is_price_feature(c)],
+    }
+    try:
+        rows = [quality(name, features) for name, features in sets.items()]
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return spark.createDataFrame(rows, "feature_set string, features int, test_customers bigint, majority_rate double, accuracy double, auc double")
+
+
 def saved_model_path(spark: SparkSession, source: str) -> str | None:
     """Where the latest training run on the inputs at ``source`` saved its model; None before the first."""
     try:

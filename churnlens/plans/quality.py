@@ -11,10 +11,11 @@ from churnlens.functions.dates import is_invalid_date, is_unpadded_date
 from churnlens.operators import profile as prof
 from churnlens.operators import stats
 from churnlens.operators.customers import distinct_customers
+from churnlens.operators.prices import mean_std_columns, window_mean_columns
 from churnlens.plans.featuring import build_feature_table
 from churnlens.plans.pricing import customer_price_table
 from churnlens.sources.tables import CLIENT, CLIENT_DATE_COLUMNS, PRICE, UPDATES, read_client, read_price, table_path
-from churnlens.sources.workspace import cut_lineage
+from churnlens.sources.workspace import cut_lineage, output_path, write_table
 
 # Categorical customer columns of the association table, in pair order.
 CATEGORICAL_COLUMNS = ["channel_sales", "origin_up", "has_gas", "churn"]
@@ -146,6 +147,16 @@ def merged_profile_columns(spark: SparkSession, source: str) -> DataFrame:
     return prof.profile_columns(_merged(spark, source))
 
 
+def merged_table_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Audit and profile of the merged customer and price table before features are built on it. Also writes which columns are
+    missing together, and the correlations of the numeric columns."""
+    merged = customer_price_table(spark, source)
+    out = output_path(spark, source)
+    write_table(prof.profile_missing({"merged": merged}).drop("table_name"), f"{out}/merged_missing")
+    write_table(stats.correlation_matrix(merged), f"{out}/merged_correlations")
+    return prof.column_profile(merged, window_mean_columns() + mean_std_columns())
+
+
 # Reference SQL (DuckDB, views named after the raw tables). Column lists come from the schemas.
 def _client_numeric() -> list[str]:
     from churnlens.sources.tables import CLIENT_SCHEMA

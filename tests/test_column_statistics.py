@@ -133,3 +133,21 @@ def test_repeated_rows_are_exact_whatever_shares_a_mark(spark, marks):
     assert got == [("None", 0, 2), ("None", 1, 3), ("a", 1, 2)]
     whole = prof.profile_overview({"t": df, "none": df.limit(0)}).collect()
     assert [(r["rows"], r["missing_cells"], r["duplicate_rows"]) for r in whole] == [(208, 11, 4), (0, 0, 0)]
+
+
+def test_column_profile_of_a_small_table(spark):
+    rows = [("a", 1, 1e-12, None), ("a", None, -2.0, None), (None, 4, math.inf, None), ("b", 1, 5.0, None)]
+    df = spark.createDataFrame(rows, "t string, i int, x double, none double")
+    got = {r["column"]: tuple(r)[1:] for r in prof.column_profile(df, ["x"]).collect()}
+    assert got["t"] == ("string", 3, 2, None, None, None, None, None, None)
+    assert got["i"] == ("int", 3, 2, 0, 2.0, pytest.approx(math.sqrt(3)), 1.0, 1.0, 4.0)
+    assert got["x"] == ("double", 4, None, 1, 1.0, pytest.approx(math.sqrt(13)), -2.0, 0.0, 5.0)
+    assert got["none"] == ("double", 0, 0, 0, None, None, None, None, None)
+
+
+def test_merged_table_profile_has_every_column(spark, sf0001):
+    from churnlens.plans.quality import merged_table_profile
+
+    got = {r["column"]: r for r in merged_table_profile(spark, sf0001).collect()}
+    assert len(got) == 66 and got["month_year"]["data_type"] == "date"
+    assert got["id"]["non_null"] == got["id"]["distinct"] > 0 and got["mean_3m_price_p1"]["distinct"] is None

@@ -135,3 +135,36 @@ def test_leakage_check_fits_on_all_training_rows(spark, sf0001, monkeypatch):
     assert [r["scenario"] for r in rows] == ["row_split", "customer_split"]
     # Three in ten rows are held out, so the rest is what the forest must have seen.
     assert all(0.15 < r["test_rows"] / (r["test_rows"] + n) < 0.45 for r, n in zip(rows, fitted))
+
+
+def test_area_under_curve_equals_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(rng.random() < 0.3), float(round(rng.random(), 1))) for _ in range(200)]
+    pairs = [(a > b) + (a == b) / 2 for y, a in rows if y == 1 for z, b in rows if z == 0]
+    df = spark.createDataFrame(rows, "churn int, probability double").repartition(6)
+    assert mdl.area_under_curve(df) == pytest.approx(np.mean(pairs), abs=1e-12)
+    assert mdl.area_under_curve(df.where("churn = 1")) is None
+    assert mdl.area_under_curve(df.limit(0)) is None
+
+
+@pytest.mark.parametrize("rows", [0, 3, 47])
+def test_lift_table_cuts_the_ranking_into_even_groups(spark, rows):
+    table = [(f"{i:03d}", int(i % 7 == 0), round((i * 37 % 11) / 11, 3)) for i in range(rows)]
+    got = mdl.churn_lift(spark.createDataFrame(table, "id string, churn int, probability double").repartition(3)).orderBy("tenth").collect()
+    order = sorted(table, key=lambda r: (-r[2], r[0]))
+    groups = [g for g in np.array_split(np.arange(rows), 10) if len(g)]
+    assert [r["tenth"] for r in got] == list(range(1, len(groups) + 1))
+    churned = [sum(order[i][1] for i in g) for g in groups]
+    assert [(r["customers"], r["churned"]) for r in got] == [(len(g), c) for g, c in zip(groups, churned)]
+    for i, r in enumerate(got):
+        assert r["reached"] == pytest.approx(sum(churned[: i + 1]) / sum(churned))
+        assert r["lift"] == pytest.approx(churned[i] / len(groups[i]) / (sum(churned) / rows))
+
+
+def test_price_ablation_splits_the_features(spark, sf0001):
+    from churnlens.plans.modelling import price_driver_ablation
+
+    got = {r["feature_set"]: r for r in price_driver_ablation(spark, sf0001, "2016-01-01", trees=3).collect()}
+    assert {name: r["features"] for name, r in got.items()} == {"all": 68, "without_price": 21, "price_only": 47}
+    assert len({(r["test_customers"], r["majority_rate"]) for r in got.values()}) == 1
+    assert all(0 <= r["accuracy"] <= 1 and (r["auc"] is None or 0 <= r["auc"] <= 1) for r in got.values())
