@@ -79,24 +79,23 @@ def terms_of(word: str) -> list[str]:
 
 def maximal_segments(hits: list[tuple[int, int, int, float]], cost: float = TOKEN_COST) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) of scored tokens (index, start, end, score > 0), where every token in
-    between takes `cost` off. Linear time: each candidate joins earlier ones only where that raises its score."""
-    kept: list[tuple[float, float, int, int]] = []  # running sum before and after, start, end
+    between takes `cost` off. Linear time: a candidate joins earlier ones only where that raises its score, and each
+    segment knows the last one that starts from a lower sum, so that none is passed twice."""
+    kept: list[tuple[float, float, int, int, int]] = []  # running sum before and after, start, end, last lower one
     total, index = 0.0, 0
     for place, start, end, score in hits:
         total -= cost * (place - index - 1)
         index = place
         before, total = total, total + score
-        while kept:
-            # Segments whose sum before is not below this one's can never be joined from here.
-            j = len(kept) - 1
-            while j >= 0 and kept[j][0] >= before:
-                j -= 1
-            if j < 0 or kept[j][1] >= total:
-                break
-            before, start = kept[j][0], kept[j][2]
-            del kept[j:]
-        kept.append((before, total, start, end))
-    return [(a, b, after - before) for before, after, a, b in kept]
+        lower = len(kept) - 1
+        while lower >= 0 and kept[lower][0] >= before:
+            lower = kept[lower][4]
+        while lower >= 0 and kept[lower][1] < total:
+            joined = lower
+            before, _, start, _, lower = kept[joined]
+            del kept[joined:]
+        kept.append((before, total, start, end, lower))
+    return [(a, b, after - before) for before, after, a, b, _ in kept]
 
 
 def _fold(doc_id: Column) -> Column:
