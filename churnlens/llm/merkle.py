@@ -1,12 +1,15 @@
 """Document fingerprints as Merkle trees over sections, paragraphs and passages.
 
 A text is cut into sections at blank lines, into paragraphs at line ends, and into passages at sentence ends or after 80
-characters. A passage's hash is taken from its text, every other node's from the nodes below. So equal roots mean equal
-texts, and comparing two trees from the root down finds the branches that differ. All of it is DataFrame expressions.
+characters. A passage's hash is taken from its text, and that of a paragraph, a section and the whole from the hashes right
+below. So equal roots mean equal texts, and a comparison from the root down enters only the branches that differ. All of it
+is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,31 +17,52 @@ from churnlens.llm.documents import read_documents
 
 #: A passage ends with a sentence or after this many characters. Passages keep their spaces: joined, they are the text.
 _PASSAGE = r"(?s)[^.!?]{1,80}+[.!?]*+|[.!?]++"
-_ROOT_HEX, _LEAF_HEX = 32, 8
+#: Hex digits shown of each hash. Hashes above are taken from all digits.
+_ROOT_HEX, _INNER_HEX, _LEAF_HEX = 32, 16, 8
 #: Documents that one task orders at a time, on average.
 _BUCKET_DOCS = 1_000
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _node(children: Column, mark: str, separator: str) -> Column:
+    """A node's hash and what is shown `below` it: each child's own hash, `mark` and what is below that child."""
+
+    def shown(child: Column) -> Column:
+        return F.concat(F.substring(child["hash"], 1, _INNER_HEX), F.lit(mark), child["below"])
+
+    return _let(
+        children,
+        lambda c: F.struct(F.md5(F.array_join(c["hash"], "")).alias("hash"), F.array_join(F.transform(c, shown), separator).alias("below")),
+    )
+
+
 def fingerprint(text: Column) -> Column:
-    """The tree in one string: the root's hash, a colon, and the passages' hashes. Paragraphs are separated by `,`, sections
-    by `;`, and each passage takes eight hex digits. Equal texts, and only they, have equal roots; NULL counts as empty."""
-    text = F.coalesce(text, F.lit(""))
+    """The tree in one string: `root:section;section`, a section being `hash/paragraph,paragraph`, a paragraph `hash.passages`
+    with eight hex digits for each passage. Equal texts, and only they, have equal roots; NULL counts as empty."""
 
     def paragraph(p: Column) -> Column:
-        return F.array_join(F.transform(F.regexp_extract_all(p, F.lit(_PASSAGE), F.lit(0)), lambda s: F.substring(F.md5(s), 1, _LEAF_HEX)), "")
+        hashes = F.transform(F.regexp_extract_all(p, F.lit(_PASSAGE), F.lit(0)), F.md5)
+        leaves = lambda h: F.array_join(F.transform(h, lambda leaf: F.substring(leaf, 1, _LEAF_HEX)), "")
+        return _let(hashes, lambda h: F.struct(F.md5(F.array_join(h, "")).alias("hash"), leaves(h).alias("below")))
 
     def section(s: Column) -> Column:
-        return F.array_join(F.transform(F.split(s, "\n", -1), paragraph), ",")
+        return _node(F.transform(F.split(s, "\n", -1), paragraph), ".", ",")
 
-    # A tree of short passage hashes locates edits; the root also covers the text, so that equality is certain.
-    tree = F.array_join(F.transform(F.split(text, "\n\n", -1), section), ";")
-    nodes = F.struct(tree.alias("tree"), F.sha2(text, 256).alias("whole"))
-    return F.transform(F.array(nodes), lambda n: F.concat(F.substring(F.sha2(F.concat(n["tree"], n["whole"]), 256), 1, _ROOT_HEX), F.lit(":"), n["tree"]))[0]
+    root = _node(F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), section), "/", ";")
+    return _let(root, lambda r: F.concat(F.substring(r["hash"], 1, _ROOT_HEX), F.lit(":"), r["below"]))
+
+
+def _below_root(tree: Column) -> Column:
+    return F.substring(tree, F.lit(_ROOT_HEX + 2), F.length(tree))
 
 
 def passages(tree: Column) -> Column:
     """The passage hashes of a fingerprint, in order."""
-    leaves = F.regexp_replace(F.substring(tree, F.lit(_ROOT_HEX + 2), F.length(tree)), "[,;]", "")
+    leaves = F.regexp_replace(_below_root(tree), "[0-9a-f]{%d}[/.]|[,;]" % _INNER_HEX, "")
     return F.regexp_extract_all(leaves, F.lit("[0-9a-f]{%d}" % _LEAF_HEX), F.lit(0))
 
 
@@ -52,10 +76,26 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
+def _differing(a: Column, b: Column, mark: str) -> Column:
+    """Numbers, from 1, of the nodes of `a` whose hash, up to `mark`, differs from that of `b` at the same place."""
+    hash_of = lambda nodes, i: F.substring_index(F.try_element_at(nodes, i), mark, 1)
+    return F.filter(F.sequence(F.lit(1), F.size(a)), lambda i: ~hash_of(a, i).eqNullSafe(hash_of(b, i)))
+
+
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """1-based numbers of the paragraphs of `a`, over all sections, that differ from the paragraph of `b` at that place."""
-    parts = [F.split(F.substring(t, F.lit(_ROOT_HEX + 2), F.length(t)), "[,;]", -1) for t in (a, b)]
-    return F.filter(F.sequence(F.lit(1), F.size(parts[0])), lambda i: ~F.try_element_at(parts[0], i).eqNullSafe(F.try_element_at(parts[1], i)))
+    """(section, paragraph), each counted from 1, of the paragraphs of `a` that differ from that of `b` at the same place.
+
+    Goes down from the root: of equal trees nothing is compared, and of the others only paragraphs of differing sections.
+    """
+
+    def in_section(sections: Column, i: Column) -> Column:
+        left, right = (F.split(F.substring_index(F.try_element_at(sections[side], i), "/", -1), ",", -1) for side in ("a", "b"))
+        return F.transform(_differing(left, right, "."), lambda j: F.struct(i.alias("section"), j.alias("paragraph")))
+
+    sections = F.struct(F.split(_below_root(a), ";", -1).alias("a"), F.split(_below_root(b), ";", -1).alias("b"))
+    found = _let(sections, lambda s: F.flatten(F.transform(_differing(s["a"], s["b"], "/"), lambda i: in_section(s, i))))
+    same = F.substring_index(a, ":", 1) == F.substring_index(b, ":", 1)
+    return F.when(~same, found).otherwise(F.array().cast("array<struct<section:int,paragraph:int>>"))
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
@@ -93,8 +133,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
 
 
 def _cuts(docs: DataFrame, buckets: int) -> list[float]:
-    """Keys that cut the documents into about equal buckets; at most 10,000 numbers however many documents there are."""
-    buckets = min(buckets, 10_000)
+    """Keys that cut the documents into about equal buckets; at most 100,000 numbers however many documents there are."""
+    buckets = min(buckets, 100_000)
     if buckets < 2:
         return []
     found = docs.select(F.percentile_approx(F.col("doc_id").cast("double"), [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0]
