@@ -24,6 +24,15 @@ _SPACE = "▁"
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
 
+_NO_PAIRS = np.array([-1], dtype=np.int64), np.array([False])
+
+
+def _merged(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = np.concatenate((a[0], b[0])), np.concatenate((a[1], b[1]))
+    order = np.argsort(keys, kind="stable")
+    return keys[order], values[order]
+
+
 class PrefixCounter:
     """Counts the tokens of all prefixes for a SentencePiece BPE model with byte fallback that leaves texts as they are,
     but for spaces shown as U+2581 and one space put in front."""
@@ -49,7 +58,8 @@ class PrefixCounter:
         self.step_keys, self.step_nodes = (np.array(x, dtype=np.int64) for x in zip(*steps))
         self.piece_at = np.full(len(nodes), -1, dtype=np.int64)
         self.piece_at[[nodes[p] for p in self.pieces]] = np.arange(len(self.pieces))
-        self.pair_keys, self.pair_apart = np.array([-1], dtype=np.int64), np.array([False])
+        # Known pairs by key: a large table, and the latest ones aside, so that few are sorted when new ones come.
+        self.pairs, self.latest = _NO_PAIRS, _NO_PAIRS
         self.table = WordTable(self._count_words)
 
     def stay_apart(self, before: str, piece: str) -> bool:
@@ -72,18 +82,28 @@ class PrefixCounter:
         """Whether encoding each two pieces together leaves both whole. Piece -1, a character outside the vocabulary, never
         merges; piece -2 is the start of a word."""
         keys = (before + 2) << 32 | piece + 2
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        new = np.unique(keys[self.pair_keys[at] != keys])
-        if len(new):
+        known, apart = self._look_up(keys)
+        if not known.all():
+            new = np.unique(keys[~known])
             pairs = [((k >> 32) - 2, (k & 0xFFFFFFFF) - 2) for k in new.tolist()]
-            found = [self.stay_apart(*(self.pieces[i] if i >= 0 else "" for i in pair)) for pair in pairs]
-            keep = len(self.pair_keys) < 4_000_000
-            joined = np.concatenate((self.pair_keys if keep else self.pair_keys[:1], new))
-            held = np.concatenate((self.pair_apart if keep else self.pair_apart[:1], found))
-            order = np.argsort(joined)
-            self.pair_keys, self.pair_apart = joined[order], held[order]
-            return self._apart(before, piece)
-        return self.pair_apart[at]
+            found = np.array([self.stay_apart(*(self.pieces[i] if i >= 0 else "" for i in pair)) for pair in pairs])
+            self.latest = _merged(self.latest, (new, found))
+            missing = np.flatnonzero(~known)
+            apart[missing] = found[np.searchsorted(new, keys[missing])]
+            if len(self.latest[0]) > 10_000 + len(self.pairs[0]) // 4:
+                self.pairs = _merged(self.pairs if len(self.pairs[0]) < 4_000_000 else _NO_PAIRS, self.latest)
+                self.latest = _NO_PAIRS
+        return apart
+
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are known, and which of these stay apart."""
+        known, apart = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
+        for table, values in (self.pairs, self.latest):
+            at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+            here = table[at] == keys
+            known |= here
+            apart |= here & values[at]
+        return known, apart
 
     def _matches(self, letters: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every piece that lies in the words: where it starts and ends, and its number, by start."""

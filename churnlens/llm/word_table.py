@@ -11,17 +11,18 @@ class WordTable(dict):
     """Maps a word to its row in one flat array of numbers.
 
     `compute` gets the words that are new and returns their numbers, joined, with one length per word. The table
-    starts afresh when it holds more than `most` words, which bounds its memory whatever the vocabulary.
+    starts afresh when it holds more than `most` words, or more than `most_held` characters and numbers. That bounds its
+    memory whatever the vocabulary, also for texts without spaces, whose words are whole sentences.
     """
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 200_000):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 200_000, most_held: int = 8_000_000):
         super().__init__()
-        self.compute, self.most, self.new = compute, most, []
+        self.compute, self.most, self.most_held, self.new = compute, most, most_held, []
         self._reset()
 
     def _reset(self) -> None:
         self.clear()
-        self.new = []
+        self.new, self.held = [], 0
         self.flat, self.lengths, self.starts = (np.empty(0, dtype=np.int64) for _ in range(3))
 
     def __missing__(self, word: str) -> int:
@@ -31,11 +32,12 @@ class WordTable(dict):
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The row of each word."""
-        if len(self) > self.most:
+        if len(self) > self.most or self.held > self.most_held:
             self._reset()
         out = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
         if self.new:
             flat, lengths = self.compute(self.new)
+            self.held += len(flat) + sum(map(len, self.new))
             starts = len(self.flat) + np.cumsum(lengths) - lengths
             self.flat, self.lengths, self.starts = (np.concatenate(x) for x in ((self.flat, flat), (self.lengths, lengths), (self.starts, starts)))
             self.new = []

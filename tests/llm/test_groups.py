@@ -1,13 +1,15 @@
+import hashlib
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
 from churnlens.llm import near_duplicates as nd
 from churnlens.llm.decontamination import find_contamination
-from churnlens.llm.merkle import changed_paragraphs, fingerprint, likeness, with_next_document
+from churnlens.llm.merkle import changed_paragraphs, edit_fingerprints, fingerprint, likeness, with_next_document
 from churnlens.llm.sharding import assign_shards
 from churnlens.llm.toxicity import TOKEN_COST, maximal_segments, score_texts, train_toxicity
 from odd_texts import no_docs, odd_docs
@@ -91,7 +93,37 @@ def test_fingerprints_locate_edits(spark):
     left, right = fingerprint(F.col("a")), fingerprint(F.col("b"))
     rows = spark.createDataFrame(pairs, "a string, b string").select(likeness(left, right).alias("s"), changed_paragraphs(left, right).alias("c")).collect()
     assert [round(r.s, 2) for r in rows] == [1.0, 0.6, 0.0, 1.0, 0.0]
-    assert rows[0].c == [] and rows[1].c == [2]
+    assert [[tuple(p) for p in r.c] for r in rows] == [[], [(1, 2)], [(1, 1), (1, 2), (2, 1)], [], [(1, 1)]]
+
+
+def plain_fingerprint(text):
+    """The same tree, built node by node."""
+    md5 = lambda parts: hashlib.md5("".join(parts).encode()).hexdigest()
+    sections = []
+    for section in (text or "").split("\n\n"):
+        paragraphs = []
+        for paragraph in section.split("\n"):
+            leaves = [md5(p) for p in re.findall(r"(?s)[^.!?]{1,80}[.!?]*|[.!?]+", paragraph)]
+            paragraphs.append((md5(leaves), "".join(h[:8] for h in leaves)))
+        sections.append((md5(h for h, _ in paragraphs), ",".join(f"{h[:16]}.{below}" for h, below in paragraphs)))
+    return md5(h for h, _ in sections) + ":" + ";".join(f"{h[:16]}/{below}" for h, below in sections)
+
+
+def test_edit_fingerprints_equal_plain_trees(spark, odd_docs, scratch):
+    pick = random.Random(9)
+    texts = ["".join(pick.choice(["word ", "é. ", "!?", "\n", "\n\n", "日本" * 50]) for _ in range(pick.randint(0, 60))) for _ in range(60)]
+    made_up = {i * 7: t for i, t in enumerate([*texts, None, "", "ab", "\n\n\n", texts[0]])}
+    spark.createDataFrame([(i, t, "x") for i, t in made_up.items()], "doc_id bigint, text string, fingerprint string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in edit_fingerprints(spark, scratch).collect()}
+    order = sorted(made_up, reverse=True)
+    for i, following in zip(order, [*order[1:], order[0]]):
+        text, after = made_up[i] or "", made_up[following] or ""
+        edited = text[: len(text) - len(text) // 3] + after[: len(text) // 3]
+        trees = [plain_fingerprint(t) for t in (text, edited, after)]
+        leaves = [set(re.findall("[0-9a-f]{8}", "".join(p.split(".")[1] for p in re.split("[,;]", t.split(":")[1])))) for t in trees]
+        near = [1.0 if t == trees[0] else len(leaves[0] & x) / max(len(leaves[0] | x), 1) for t, x in zip(trees, leaves)]
+        want = (len(text), hashlib.sha256(edited.encode()).hexdigest(), trees[0], trees[1], pytest.approx(near[1]), pytest.approx(near[2]))
+        assert tuple(got[i])[1:] == want
 
 
 def test_next_document_wraps_around(spark, no_docs):
@@ -131,6 +163,12 @@ def test_segments_equal_brute_force():
         assert [(a, b) for a, b, _ in maximal_segments(hits)] == split(0, len(hits) - 1)
 
 
+def test_sparse_hits_take_linear_time():
+    start = time.process_time()
+    assert len(maximal_segments([(1000 * i, i, i + 1, 1.0) for i in range(1, 200_001)])) == 200_000
+    assert time.process_time() - start < 5
+
+
 def test_toxic_texts_score_high_on_unseen_documents(spark, odd_docs, no_docs):
     # Made-up insults in made-up prose.
     pick, common = random.Random(5), [f"{a}{b}" for a in ("ba", "ko", "mi", "tu") for b in ("len", "ra", "sto", "vik")]

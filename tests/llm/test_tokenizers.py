@@ -6,7 +6,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from churnlens.llm.bpe import decode_ids, encode_texts, load_codec, read_vocabulary
-from churnlens.llm.token_counts import count_prefix_tokens, load_counter
+from churnlens.llm.token_counts import PrefixCounter, count_prefix_tokens, load_counter
 from odd_texts import no_docs, odd_docs
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -47,3 +47,18 @@ def test_longest_prefix_within_a_budget(odd_docs, budget):
     for r in rows:
         assert r.n_tokens == r.prefix_tokens[-1]
         assert r.fitting_chars == max(i for i, n in enumerate(r.prefix_tokens) if n <= budget)
+
+
+def test_texts_without_spaces_do_not_fill_the_memory():
+    counter, pick = PrefixCounter(read_vocabulary(PIECES)), random.Random(3)
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    counter.table.most_held = 20_000
+    for _ in range(12):
+        texts = ["".join(pick.choices("abcdeé日本語", k=900)) for _ in range(5)]
+        assert [int(c[-1]) for c in counter.count(texts)] == [len(library.encode(t)) for t in texts]
+        assert counter.table.held < 20_000 + 2 * 5 * 901 + 1
+
+
+def test_a_very_long_word_is_counted():
+    counter, text = load_counter(read_vocabulary(PIECES)), "".join(random.Random(8).choices("abcdefghijklmnopqrstuvwxyz", k=30_000))
+    assert counter.count([text])[0][-1] == len(sentencepiece.SentencePieceProcessor(model_file=PIECES).encode(text))
