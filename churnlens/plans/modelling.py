@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import model as mdl
 from churnlens.operators import preprocess as pre
+from churnlens.operators.drivers import standardised_odds_ratios
 from churnlens.operators.features import feature_table_price_rows, resolve_as_of
 from churnlens.operators.forest_depths import correct_by_size
 from churnlens.operators.ingest import clean_prices
@@ -249,6 +250,13 @@ def price_driver_ablation(spark: SparkSession, source: str, as_of: dt.date | str
     return spark.createDataFrame(rows, "feature_set string, features int, test_customers bigint, majority_rate double, accuracy double, auc double")
 
 
+def churn_driver_effects(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The factor on the odds of leaving for one standard deviation more of each feature, all others held equal."""
+    m = ModelInputs(spark, source, as_of)
+    ratios = standardised_odds_ratios(m.model_table, m.feature_names, pre.LABEL)
+    return spark.createDataFrame(list(ratios.items()), "feature string, odds_ratio double")
+
+
 def saved_model_path(spark: SparkSession, source: str) -> str | None:
     """Where the latest training run on the inputs at ``source`` saved its model; None before the first."""
     try:
