@@ -10,6 +10,7 @@ a notice of that family. All steps are DataFrame expressions and `pyspark.ml` st
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -41,6 +42,25 @@ NOTICES = [
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work (CC0 1.0)."),
     ("reserved", "All rights reserved."),
 ]
+#: Licence identifiers of the SPDX list that source files name in a tag, by family.
+SPDX = [
+    ("apache", "Apache-2.0"),
+    ("mit", "MIT"),
+    ("gpl", "GPL-2.0-only"),
+    ("gpl", "GPL-2.0-or-later"),
+    ("gpl", "GPL-3.0-only"),
+    ("gpl", "GPL-3.0-or-later"),
+    ("lgpl", "LGPL-2.1-only"),
+    ("lgpl", "LGPL-2.1-or-later"),
+    ("bsd", "BSD-2-Clause"),
+    ("bsd", "BSD-3-Clause"),
+    ("mpl", "MPL-2.0"),
+    ("cc-by", "CC-BY-4.0"),
+    ("cc-by-sa", "CC-BY-SA-4.0"),
+    ("cc-by-nc", "CC-BY-NC-4.0"),
+    ("cc0", "CC0-1.0"),
+]
+NOTICES += [(family, f"SPDX-License-Identifier: {name}") for family, name in SPDX]
 UNKNOWN = "none"
 #: Ordinary paragraphs that training reads at most, about; documents are chosen by key hash.
 TRAINING_PARAGRAPHS = 8_000
@@ -72,31 +92,67 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "").withColumn("paragraph", F.col("paragraph") + 1)
 
 
+def _once(value: Column, work: Callable[[Column], Column]) -> Column:
+    """`work` of a value that is computed once, however often `work` uses it."""
+    return F.transform(F.array(value), work)[0]
+
+
+def _around_telling_lines(docs: DataFrame, telling: str) -> DataFrame:
+    """One row per line that matches `telling` in lower case, with the lines whose runs have it as their first such line:
+    `ahead`, how many lies before it, `first`, the number from 0 on of the first of them, and `part`, all of them."""
+
+    def around(lines: Column) -> Column:
+        marked = F.transform(lines, lambda x, i: F.when(F.lower(x).rlike(telling), i))
+
+        def parts(places: Column) -> Column:
+            def part(place: Column, k: Column) -> Column:
+                before = F.when(k > 0, F.get(places, k - 1)).otherwise(-1)
+                first = F.greatest(before + 1, place - (MOST_LINES - 1))
+                return F.struct((place - first).alias("ahead"), first.alias("first"), F.slice(lines, first + 1, place - first + MOST_LINES).alias("part"))
+
+            return F.transform(places, part)
+
+        return _once(F.filter(marked, lambda i: i.isNotNull()), parts)
+
+    likely = docs.where(F.lower("text").rlike(telling))
+    others = [c for c in docs.columns if c != "text"]
+    return likely.select(*others, F.explode(_once(F.split("text", "\n", -1), around)).alias("near")).select(*others, "near.*")
+
+
 def line_runs(docs: DataFrame, telling: str) -> DataFrame:
-    """One row per line with text, and per run of such lines that a wrapped notice could fill, if it matches `telling` in
-    lower case: the columns of `docs` but for `text`, `paragraph` (the first line's number from 1 on), `lines` and `text`."""
+    """One row per line, and per run of lines without a blank one that a wrapped notice could fill, if it matches `telling` in
+    lower case: the columns of `docs` but for `text`, `paragraph` (the first line's number from 1 on), `lines` and `text`.
 
-    def runs(lines: Column) -> Column:
-        def starting(line: Column, place: Column) -> Column:
-            ahead = F.slice(lines, place + 1, F.lit(MOST_LINES))
+    `telling` must match within a word. Only lines near a match are looked at, so long texts take time in proportion to
+    their length and their matches. Indentation doesn't count towards the size of a notice.
+    """
+    blank = 10 * MOST_INNER_CHARS
+    sizes = F.transform("part", lambda x: F.when(F.trim(x) == "", blank).otherwise(F.length(F.trim(x)) + 1))
+
+    def runs(upto: Column) -> Column:
+        """`upto` holds the size of the first 0, 1, 2... lines."""
 
+        def starting(start: Column) -> Column:
             def fits(n: Column) -> Column:
-                inner = F.slice(ahead, F.lit(2), F.greatest(n - 2, F.lit(0)))
-                whole = F.forall(F.slice(ahead, F.lit(1), n), lambda x: F.trim(x) != "")
-                return whole & (F.length(F.array_join(inner, " ")) <= MOST_INNER_CHARS)
+                between = F.when(n > 2, F.get(upto, start + n - 1) - F.get(upto, start + 1)).otherwise(0)
+                filled = [F.trim(F.get("part", i)) != "" for i in (start, start + n - 1)]
+                return (between <= MOST_INNER_CHARS + 1) & filled[0] & filled[1]
 
             def run(n: Column) -> Column:
-                text = F.array_join(F.slice(ahead, F.lit(1), n), "\n")
-                return F.struct((place + 1).alias("paragraph"), n.alias("lines"), text.alias("text"))
+                text = F.array_join(F.slice("part", start + 1, n), "\n")
+                return F.struct((F.col("first") + start + 1).alias("paragraph"), n.alias("lines"), text.alias("text"))
 
-            return F.transform(F.filter(F.sequence(F.lit(1), F.size(ahead)), fits), run)
+            lengths = F.sequence(F.col("ahead") - start + 1, F.least(F.lit(MOST_LINES), F.size("part") - start))
+            return F.transform(F.filter(lengths, fits), run)
 
-        return F.filter(F.flatten(F.transform(lines, starting)), lambda r: F.lower(r["text"]).rlike(telling))
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.col("ahead")), starting))
+
+    def sums(size: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(size)), lambda k: F.aggregate(F.slice(size, F.lit(1), k), F.lit(0), lambda a, b: a + b))
 
-    likely = docs.where(F.lower("text").rlike(telling))
     others = [c for c in docs.columns if c != "text"]
-    found = F.transform(F.array(F.split("text", "\n", -1)), runs)[0]
-    return likely.select(*others, F.explode(found).alias("run")).select(*others, "run.*")
+    found = _once(_once(sizes, sums), runs)
+    return _around_telling_lines(docs, telling).select(*others, F.explode(found).alias("run")).select(*others, "run.*")
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -104,9 +160,9 @@ def _notices(spark: SparkSession) -> DataFrame:
 
 
 def _training_notices(spark: SparkSession) -> DataFrame:
-    """Every notice whole, without any one of its words, and with words around it."""
+    """Every notice whole, without any one of its words if it has more than two, and with words around it."""
     split = _notices(spark).select("family", F.split("notice", " ").alias("w"))
-    cut = split.select("family", "w", F.explode(F.sequence(F.lit(0), F.size("w"))).alias("i"))
+    cut = split.select("family", "w", F.explode(F.sequence(F.lit(0), F.when(F.size("w") > 2, F.size("w")).otherwise(0), F.lit(1))).alias("i"))
     less = cut.select("family", F.array_join(F.filter("w", lambda x, k: k + 1 != F.col("i")), " ").alias("text"))
     around = [F.col("text"), F.concat(F.lit("Copyright 2020 the authors. "), "text"), F.concat("text", F.lit(" See the file for details."))]
     return less.select("family", F.explode(F.array(*around)).alias("text"))
