@@ -5,7 +5,8 @@ runs. Only such pairs are tiled: the longest match that is still free is marked,
 even if its parts come in another order. The share of the item that the tiles cover decides.
 
 The benchmark travels to the documents in blocks of bounded size, one pass over the corpus per block, so neither side is
-ever paired with the other as a whole.
+ever paired with the other as a whole. The matches of a block are stored before the next one is read, so that the driver
+never holds more than one.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.documents import read_documents
 from churnlens.llm.hashing import distinct, shingle_hashes, word_hashes
 from churnlens.sources.tables import table_path
+from churnlens.sources.workspace import cut_lineage
 
 #: Shortest tile in words, the covered share of an item from which a document is contaminated, and a block's characters.
 SEED_WORDS, LEAST_COVERAGE, BLOCK_CHARS = 4, 0.6, 16_000_000
@@ -69,11 +71,11 @@ def tile(item: np.ndarray, doc: np.ndarray, seed_words: int = SEED_WORDS) -> lis
 
 
 class _Block:
-    """Benchmark items as word hashes, and the sorted seeds that lead to them."""
+    """Distinct benchmark items, (key, text, how often), as word hashes, and the sorted seeds that lead to them."""
 
-    def __init__(self, items: list[tuple[int, str]], seed_words: int):
-        self.ids = [i for i, _ in items]
-        self.words = [word_hashes(t.lower(), letters_only=True) for _, t in items]
+    def __init__(self, items: list[tuple[int, str, int]], seed_words: int):
+        self.ids, self.copies = [i for i, _, _ in items], [n for _, _, n in items]
+        self.words = [word_hashes(t.lower(), letters_only=True) for _, t, _ in items]
         seeds = [distinct(shingle_hashes(w, seed_words)) for w in self.words]
         owner = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
         joined = np.concatenate(seeds) if seeds else np.empty(0, dtype=np.uint64)
@@ -104,6 +106,7 @@ def find_contamination(
     rows on either side give repeated results.
     """
     items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = items.groupBy("item_id", "text").agg(F.count("*").alias("copies"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // block_chars
     schema = "doc_id bigint, item_id bigint, coverage double, tiles array<struct<item_word: int, doc_word: int, words: int>>"
@@ -111,6 +114,7 @@ def find_contamination(
     for number in range(blocks):
         block = _Block([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()], seed_words)
         part = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_tiler(block, least_coverage), schema)
+        part = cut_lineage(part)
         found = part if found is None else found.unionByName(part)
     return found
 
@@ -126,7 +130,7 @@ def _tiler(block: _Block, least_coverage: float):
                     tiles = tile(block.words[i], doc, block.seed_words)
                     coverage = sum(t.words for t in tiles) / len(block.words[i])
                     if coverage >= least_coverage:
-                        rows.append((doc_id, block.ids[i], coverage, [vars(t) for t in tiles]))
+                        rows += [(doc_id, block.ids[i], coverage, [vars(t) for t in tiles])] * block.copies[i]
             columns = list(zip(*rows)) or [(), (), (), ()]
             types = [pa.int64(), pa.int64(), pa.float64(), tiles_type]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "coverage", "tiles"])

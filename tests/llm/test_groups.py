@@ -139,6 +139,8 @@ def test_reordered_passages_are_found(spark, odd_docs, no_docs):
     docs = [(1, f"Start. {b.upper()}, then: {a}!"), (2, f"only {a} here"), (3, "has two words"), (4, "the fox and the dog"), (5, None)]
     found = find_contamination(spark.createDataFrame(docs, "doc_id bigint, text string"), items, block_chars=20).collect()
     assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(1, 1, 1.0), (3, 2, 1.0)}
+    twice = find_contamination(spark.createDataFrame(docs, "doc_id bigint, text string"), items.unionByName(items), block_chars=20)
+    assert sorted((r.doc_id, r.item_id) for r in twice.collect()) == [(1, 1), (1, 1), (3, 2), (3, 2)]
     assert find_contamination(odd_docs, items).count() == 0
     assert find_contamination(no_docs, items).count() == 0
     assert find_contamination(odd_docs, items.limit(0)).count() == 0
