@@ -54,6 +54,27 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, short_list):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+@pytest.mark.parametrize("pages", [300, 1200])
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch, pages):
+    # Made-up pages: half of each is the same for all, the rest is its own. Two of them are near copies.
+    pick = random.Random(2)
+    frame = " ".join(f"frame{i}" for i in range(60))
+    texts = [f"{frame} {' '.join(f'own{pick.randint(0, 10**9)}' for _ in range(60))}" for _ in range(pages)]
+    texts[5] = texts[200] + " more"
+    compared, confirm = [], nd._confirm
+
+    def counted(held, probes, *rest):
+        both = held.groupBy("team").agg(F.count("*").alias("h")).join(probes.groupBy("team").agg(F.count("*").alias("p")), "team")
+        compared.append(both.agg(F.sum(F.col("h") * F.col("p"))).first()[0] or 0)
+        return confirm(held, probes, *rest)
+
+    monkeypatch.setattr(nd, "_confirm", counted)
+    rows = nd.link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), shingle_words=2).collect()
+    assert [(r.doc_id, r.component_id) for r in rows if not r.kept] == [(200, 5)]
+    # The sketches of two such pages are alike by chance now and then.
+    assert sum(compared) < 2 * pages
+
+
 def test_near_duplicates_of_odd_and_empty_tables(odd_docs, no_docs):
     rows = nd.link_near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
