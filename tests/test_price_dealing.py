@@ -1,9 +1,10 @@
-"""Price rows are shuffled once for all features of a customer."""
+"""Price rows are shuffled once for all features of a customer, and the merged table is built once for its profile."""
 
 import pytest
 
 from churnlens.operators import prices as px
 from churnlens.operators.ingest import clean_prices, clean_prices_by_customer
+from churnlens.plans import quality
 from churnlens.plans.featuring import build_feature_table
 from churnlens.sources.tables import read_price
 
@@ -28,3 +29,16 @@ def test_dealing_by_customer_keeps_rows_and_features(spark, odd, many):
         for key, row in want.items():
             assert [v is None for v in got[key]] == [v is None for v in row]
             assert [v for v in got[key] if v is not None] == pytest.approx([v for v in row if v is not None], rel=1e-9, abs=1e-9)
+
+
+def test_merged_profile_builds_the_merged_table_once(spark, sf0001, monkeypatch):
+    merged, built = quality.customer_price_table(spark, sf0001), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(quality, "customer_price_table", lambda *_: merged.mapInArrow(counted, merged.schema))
+    assert quality.merged_table_profile(spark, sf0001).count() == len(merged.columns)
+    assert built.value == merged.count()
