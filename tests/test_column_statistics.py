@@ -99,6 +99,18 @@ def test_yeo_johnson_finds_the_maximum_with_few_trials(spark, monkeypatch):
     assert sum(trials) < 5 * 45 and len(trials) < 16, trials
 
 
+def test_yeo_johnson_needs_few_passes_for_a_column_of_few_values(spark, monkeypatch):
+    passes = []
+    plain = pre._log_likelihoods
+    monkeypatch.setattr(pre, "_log_likelihoods", lambda counts, columns, tried: passes.append(1) or plain(counts, columns, tried))
+    # Powers of the contract, nearly all about 44; the few zeros make the likelihood far from a parabola.
+    values = np.repeat([0.0, 40.606701, 44.311378, 44.44471, 58.995952], [5, 95, 701, 95, 104])
+    lam, likelihood, _ = pre.fit_yeo_johnson(spark.createDataFrame([(float(v),) for v in values], "x double"), ["x"])["x"]
+    expected, best = golden_lambda(values, -8, 8)
+    assert lam == pytest.approx(expected, abs=2e-6) and likelihood == pytest.approx(best, abs=1e-6)
+    assert len(passes) <= 9
+
+
 @pytest.mark.parametrize("most", [10, 300, 10**6])
 def test_quantiles_by_selection_equal_sorting(spark, monkeypatch, most):
     monkeypatch.setattr(stats, "MOST_SORTED", most)
