@@ -3,11 +3,14 @@
 import glob
 import os
 import shutil
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.plans import build
 from churnlens.plans.staged import MARKER, staged_table
+from churnlens.sources.workspace import SHUFFLE_CLEANUP, cut_lineage
 from churnlens.streaming import feeds
 from compare import assert_same_rows
 from conftest import duck
@@ -54,3 +57,21 @@ def test_a_stopped_run_leaves_the_stages_of_others_alone(spark, scratch):
     with pytest.raises(RuntimeError):
         staged_table(spark, f"{scratch}/s", "b", stops)
     assert staged_table(spark, f"{scratch}/s", "a", stops).collect() == first.collect()
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString(" ").split() if "shuffle_" in name}
+
+    earlier = shuffle_files()
+    grouped = spark.range(5000).groupBy(F.col("id") % 1000).count()
+    stored = cut_lineage(grouped)
+    # Files are removed in the background; the grouped rows are still in use, so no garbage collection removes them.
+    until = time.time() + 20
+    while shuffle_files() - earlier and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffle_files() - earlier
+    assert stored.count() == grouped.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == before
